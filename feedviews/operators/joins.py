@@ -52,30 +52,41 @@ def _salt_buckets(df: DataFrame) -> int:
 def left_join(
     left: DataFrame,
     right: DataFrame,
-    left_key: str,
-    right_key: str,
+    left_key: str | list[str],
+    right_key: str | list[str],
     hot: list | None = None,
     hot_share: float | None = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` keeping both sides' columns.
 
-    Keys compare exactly and NULL never matches.  Column names of the two sides
-    must not overlap.  ``hot`` lists right keys to salt; when omitted they are
-    measured with ``hot_share`` (``None`` disables the measurement).
+    Keys may be composite (lists of equal length).  They compare exactly and
+    NULL never matches.  Column names of the two sides must not overlap.  For a
+    single key, ``hot`` lists right keys to salt; when omitted they are measured
+    with ``hot_share`` (``None`` disables the measurement).
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
         raise ValueError(f"join sides share column names: {sorted(overlap)}")
+    lkeys = [left_key] if isinstance(left_key, str) else list(left_key)
+    rkeys = [right_key] if isinstance(right_key, str) else list(right_key)
+    if len(lkeys) != len(rkeys) or not lkeys:
+        raise ValueError("join keys must pair up")
+    cond = None
+    for a, b in zip(lkeys, rkeys):
+        eq = F.col(a) == F.col(b)
+        cond = eq if cond is None else cond & eq
+    if len(lkeys) > 1:
+        return left.join(right, cond, "left")
     if hot is None:
-        hot = hot_keys(right, right_key, hot_share) if hot_share else []
-    lk, rk = F.col(left_key), F.col(right_key)
+        hot = hot_keys(right, rkeys[0], hot_share) if hot_share else []
+    lk, rk = F.col(lkeys[0]), F.col(rkeys[0])
     if not hot:
-        return left.join(right, lk == rk, "left")
+        return left.join(right, cond, "left")
 
     hot_lit = [F.lit(h) for h in hot]
     is_hot_left: Column = lk.isin(hot_lit)
     cold = left.filter(lk.isNull() | ~is_hot_left).join(
-        right.filter(~rk.isin(hot_lit)), lk == rk, "left"
+        right.filter(~rk.isin(hot_lit)), cond, "left"
     )
     buckets = _salt_buckets(left)
     hot_left = left.filter(is_hot_left).withColumn(
@@ -87,7 +98,7 @@ def left_join(
     # Every hot key occurs on the right, so each hot parent row finds a match and
     # the inner join equals the left join for these keys.
     hot_part = hot_left.join(
-        hot_right, (lk == rk) & (F.col("_salt_l") == F.col("_salt_r")), "inner"
+        hot_right, cond & (F.col("_salt_l") == F.col("_salt_r")), "inner"
     ).drop("_salt_l", "_salt_r")
     return cold.unionByName(hot_part)
 
