@@ -227,3 +227,154 @@ def person_nationality_contract_tree(spark: SparkSession, tables_dir: str) -> Da
         {"name": "IDENTIFICATION.name", "country": "NATIONALITY.country",
          "homeHost": "CONTRACT.homeHost", "startDate": "CONTRACT.startDate"},
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered under their own names) that
+# state what the jobs above return; the tests compare each job with its SQL.
+
+_HR_TOKENS = r"""
+hr_tok AS (
+  SELECT file_name, line_no, line, received_at, text, string_split(text, '_') AS tok
+  FROM (SELECT *, regexp_replace(line, '\r$', '') AS text FROM hr_lines)
+),
+hr_checked AS (
+  SELECT *, tok[1] AS blk, len(tok) AS n,
+    CASE tok[1] WHEN 'IDENTIFICATION' THEN 5 WHEN 'JOBSTATUS' THEN 5 WHEN 'NATIONALITY' THEN 4
+      WHEN 'CONTRACT' THEN 5 WHEN 'DEGREE' THEN 5 WHEN 'DEGREELEVEL' THEN 5 WHEN 'JOB' THEN 5 END AS expected
+  FROM hr_tok
+),
+hr_rows AS (
+  SELECT blk AS block, file_name, line_no, tok[2] AS igg,
+    CASE WHEN blk = 'IDENTIFICATION' THEN tok[3] END AS name,
+    CASE WHEN blk = 'IDENTIFICATION' THEN tok[4] END AS birthDate,
+    CASE WHEN blk = 'JOBSTATUS' THEN tok[3] END AS jobStatus,
+    CASE WHEN blk IN ('JOBSTATUS', 'CONTRACT', 'DEGREE') THEN tok[4] END AS startDate,
+    CASE WHEN blk = 'NATIONALITY' THEN tok[3] END AS country,
+    CASE WHEN blk IN ('CONTRACT', 'JOB') THEN tok[3] END AS homeHost,
+    CASE WHEN blk IN ('DEGREE', 'DEGREELEVEL') THEN tok[3] END AS degreeCode,
+    CASE WHEN blk = 'DEGREELEVEL' THEN tok[4] END AS level,
+    CASE WHEN blk = 'JOB' THEN tok[4] END AS jobTitle,
+    tok[n] AS tag
+  FROM hr_checked WHERE n = expected
+),
+hr_init AS (
+  SELECT DISTINCT block, igg, name, birthDate, jobStatus, startDate, country, homeHost,
+    degreeCode, level, jobTitle, tag
+  FROM hr_rows WHERE tag = 'INIT'
+)"""
+
+
+def _real_date_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({col}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
+        f"AND year(try_strptime({col}, '%d/%m/%Y')) >= 1 "
+        f"THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END"
+    )
+
+
+HR_LINES_TO_BLOCKS_SQL = f"WITH {_HR_TOKENS} SELECT * FROM hr_rows"
+
+_HR_REASON = f"""CASE
+      WHEN text = '' THEN 'empty'
+      WHEN expected IS NULL THEN 'unknown_block'
+      WHEN n <> expected THEN 'token_count'
+      WHEN tok[n] NOT IN ('INIT', 'HIST') THEN 'bad_tag'
+      WHEN NOT regexp_matches(tok[2], '^[1-9][0-9]*$') THEN 'bad_igg'
+      WHEN blk IN ('IDENTIFICATION', 'JOBSTATUS', 'CONTRACT', 'DEGREE')
+        AND {_real_date_sql('tok[4]')} IS NULL THEN 'bad_date'
+    END"""
+
+QUARANTINE_BAD_HR_LINES_SQL = f"""WITH {_HR_TOKENS},
+reasons AS (SELECT file_name, line_no, line, {_HR_REASON} AS reason FROM hr_checked)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+HR_CURRENT_STATE_SQL = f"WITH {_HR_TOKENS} SELECT * FROM hr_init"
+
+HR_TYPED_BLOCKS_SQL = f"""WITH {_HR_TOKENS}
+SELECT block, file_name, line_no, igg,
+  CASE WHEN regexp_matches(igg, '^[0-9]{{1,18}}$') THEN CAST(igg AS BIGINT) END AS igg_number,
+  {_real_date_sql('coalesce(birthDate, startDate)')} AS date_value,
+  tag
+FROM hr_rows"""
+
+HR_HISTORY_INTERVALS_SQL = f"""WITH {_HR_TOKENS},
+tuples AS (
+  SELECT DISTINCT block, igg,
+    CASE block WHEN 'JOBSTATUS' THEN jobStatus WHEN 'CONTRACT' THEN homeHost ELSE degreeCode END AS value,
+    {_real_date_sql('startDate')} AS valid_from
+  FROM hr_rows
+  WHERE block IN ('JOBSTATUS', 'CONTRACT', 'DEGREE') AND tag IN ('INIT', 'HIST')
+)
+SELECT t.block, t.igg, t.value, t.valid_from,
+  (SELECT min(u.valid_from) FROM tuples u
+   WHERE u.block = t.block AND u.igg = t.igg AND u.valid_from > t.valid_from) AS valid_to
+FROM tuples t WHERE t.valid_from IS NOT NULL"""
+
+HR_INIT_VS_HIST_CHANGES_SQL = f"""WITH {_HR_TOKENS},
+p AS (
+  SELECT block, igg, tag,
+    CASE block
+      WHEN 'IDENTIFICATION' THEN name || '_' || birthDate
+      WHEN 'JOBSTATUS' THEN jobStatus || '_' || startDate
+      WHEN 'NATIONALITY' THEN country
+      WHEN 'CONTRACT' THEN homeHost || '_' || startDate
+      WHEN 'DEGREE' THEN degreeCode || '_' || startDate
+      WHEN 'DEGREELEVEL' THEN degreeCode || '_' || level
+      WHEN 'JOB' THEN homeHost || '_' || jobTitle
+    END AS payload
+  FROM hr_rows WHERE tag IN ('INIT', 'HIST')
+),
+both_tags AS (
+  SELECT block, igg FROM p GROUP BY block, igg HAVING count(DISTINCT tag) = 2
+),
+flags AS (
+  SELECT block, igg, payload, max(tag = 'INIT') AS i, max(tag = 'HIST') AS h
+  FROM p GROUP BY block, igg, payload
+)
+SELECT f.block, f.igg, CASE WHEN f.i THEN 'only_init' ELSE 'only_hist' END AS side, f.payload
+FROM flags f JOIN both_tags USING (block, igg)
+WHERE f.i <> f.h"""
+
+HR_INCOMPLETE_PERSONS_SQL = f"""WITH {_HR_TOKENS},
+f AS (
+  SELECT igg,
+    max(block = 'IDENTIFICATION') AS has_id,
+    max(block = 'JOBSTATUS') AS js, max(block = 'NATIONALITY') AS na,
+    max(block = 'CONTRACT') AS co, max(block = 'JOB') AS jo
+  FROM hr_init GROUP BY igg
+)
+SELECT igg, list_filter(
+  [CASE WHEN NOT js THEN 'JOBSTATUS' END, CASE WHEN NOT na THEN 'NATIONALITY' END,
+   CASE WHEN NOT co THEN 'CONTRACT' END, CASE WHEN NOT jo THEN 'JOB' END], lambda x: x IS NOT NULL) AS missing
+FROM f WHERE has_id AND NOT (js AND na AND co AND jo)"""
+
+QUALIFICATION_VIEW_SQL = f"""WITH {_HR_TOKENS}
+SELECT d.igg, d.degreeCode AS qualification, d.startDate AS obtainedOn, l.level
+FROM (SELECT * FROM hr_init WHERE block = 'DEGREE') d
+LEFT JOIN (SELECT * FROM hr_init WHERE block = 'DEGREELEVEL') l
+  ON d.igg = l.igg AND d.degreeCode = l.degreeCode"""
+
+EMPLOYEE_ASSEMBLY_SQL = f"""WITH {_HR_TOKENS}
+SELECT i.igg, i.name AS fullName, s.jobStatus AS status, s.startDate AS since
+FROM (SELECT * FROM hr_init WHERE block = 'IDENTIFICATION') i
+LEFT JOIN (SELECT * FROM hr_init WHERE block = 'JOBSTATUS') s ON i.igg = s.igg"""
+
+PERSON_NATIONALITY_CONTRACT_TREE_SQL = f"""WITH {_HR_TOKENS}
+SELECT i.igg, i.name, n.country, c.homeHost, c.startDate
+FROM (SELECT * FROM hr_init WHERE block = 'IDENTIFICATION') i
+LEFT JOIN (SELECT * FROM hr_init WHERE block = 'NATIONALITY') n ON i.igg = n.igg
+LEFT JOIN (SELECT * FROM hr_init WHERE block = 'CONTRACT') c ON i.igg = c.igg"""
+
+HR_FEED_RECONCILIATION_SQL = f"""WITH {_HR_TOKENS},
+per_line AS (
+  SELECT file_name, CASE WHEN n = expected THEN blk END AS block, ({_HR_REASON}) IS NOT NULL AS bad
+  FROM hr_checked
+),
+per_block AS (
+  SELECT file_name, block, count(*) AS c FROM per_line WHERE block IS NOT NULL GROUP BY file_name, block
+)
+SELECT l.file_name, count(*) AS lines, count(l.block) AS accepted, sum(CAST(l.bad AS BIGINT)) AS quarantined,
+  coalesce((SELECT map_from_entries(list({{'key': pb.block, 'value': pb.c}})) FROM per_block pb
+   WHERE pb.file_name = l.file_name), MAP {{}}) AS per_block
+FROM per_line l GROUP BY l.file_name"""

@@ -64,3 +64,57 @@ def approx_distinct_learners(spark: SparkSession, tables_dir: str, rsd: float =
     """Per group: HyperLogLog estimate of distinct learner codes."""
     rows = explode_entries(read_sheets(spark, tables_dir), ["group_id"], "score_map")
     return rows.groupBy("group_id").agg(F.approx_count_distinct("_k", rsd).cast("double").alias("estimate"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the jobs above return.
+
+_SCORE_ENTRIES = """
+entries AS (
+  SELECT sheet_id, group_id, scored_at, e.key AS k, e.value AS v
+  FROM (SELECT *, unnest(map_entries(score_map)) AS e FROM score_maps)
+),
+groups AS (SELECT DISTINCT group_id FROM score_maps)"""
+
+
+def _per_group_map_sql(per_key: str, value: str, name: str) -> str:
+    return f"""WITH {_SCORE_ENTRIES},
+per_key AS ({per_key})
+SELECT g.group_id,
+  coalesce(map_from_entries(list({{'key': p.k, 'value': p.{value}}} ORDER BY p.k)
+    FILTER (WHERE p.k IS NOT NULL)), MAP {{}}) AS {name}
+FROM groups g LEFT JOIN per_key p ON g.group_id = p.group_id
+GROUP BY g.group_id"""
+
+
+SCORE_MAP_TOTALS_SQL = _per_group_map_sql(
+    "SELECT group_id, k, sum(v) AS total FROM entries GROUP BY group_id, k", "total", "totals"
+)
+
+SCORE_MAP_LATEST_SQL = _per_group_map_sql(
+    "SELECT group_id, k, arg_max_null(v, (scored_at, sheet_id)) AS latest FROM entries GROUP BY group_id, k",
+    "latest", "latest",
+)
+
+SCORE_MAP_ORDERED_FOLD_SQL = _per_group_map_sql(
+    """SELECT group_id, k, sum(CASE WHEN v IS NULL THEN NULL WHEN after % 2 = 0 THEN v ELSE -v END) AS folded
+    FROM (
+      SELECT *, count(v) OVER (PARTITION BY group_id, k ORDER BY scored_at DESC, sheet_id DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after
+      FROM entries
+    ) GROUP BY group_id, k""",
+    "folded", "folded",
+)
+
+SCORE_MAP_GLOBAL_TOTALS_SQL = f"""WITH {_SCORE_ENTRIES}
+SELECT k AS learner, sum(v) AS total, count(v) AS sheets FROM entries GROUP BY k"""
+
+SCORE_TOTALS_NORMALIZED_SQL = f"""WITH {_SCORE_ENTRIES},
+norm AS (
+  SELECT group_id, sheet_id, v,
+    translate(regexp_replace(k, '^\\s+|\\s+$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz',
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS learner
+  FROM entries
+)
+SELECT group_id, learner, sum(v) AS total, count(DISTINCT CASE WHEN v IS NOT NULL THEN sheet_id END) AS sheets
+FROM norm GROUP BY group_id, learner"""

@@ -1,0 +1,63 @@
+"""Exactly-once micro-batch output without overwriting anything.
+
+Structured Streaming replays a micro-batch after a failure with the same batch
+id and the same input.  ``BatchLog`` writes every attempt of a batch to its own
+folder and then appends a commit row; readers take one committed attempt per
+batch id, so a replayed batch is counted once and a half-written attempt is
+never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchLog:
+    """Append-only table of micro-batch outputs under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        attempt = uuid.uuid4().hex
+        location = f"{self.path}/batch_id={batch_id:010d}/attempt={attempt}"
+        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(location)
+        commit = self.spark.createDataFrame(
+            [(batch_id, attempt, location)], "batch_id bigint, attempt string, location string"
+        )
+        commit.coalesce(1).write.mode("append").parquet(self.path + "/_commits")
+
+    def committed(self) -> dict[int, str]:
+        """batch id -> location of the committed attempt read for it."""
+        try:
+            rows = self.spark.read.parquet(self.path + "/_commits").collect()
+        except AnalysisException:
+            return {}
+        chosen: dict[int, tuple[str, str]] = {}
+        for r in rows:
+            best = chosen.get(r["batch_id"])
+            if best is None or r["attempt"] > best[0]:
+                chosen[r["batch_id"]] = (r["attempt"], r["location"])
+        return {b: loc for b, (_, loc) in chosen.items()}
+
+    def read(self) -> DataFrame:
+        """Rows of every committed batch, each batch once, with its batch_id."""
+        frames = [
+            self.spark.read.schema(self.schema).parquet(loc).withColumn("batch_id", F.lit(b).cast("bigint"))
+            for b, loc in sorted(self.committed().items())
+        ]
+        if not frames:
+            return self.spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
