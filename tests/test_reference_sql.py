@@ -1,0 +1,38 @@
+"""Jobs against their DuckDB reference SQL over the sf0.01 tables."""
+
+import pytest
+
+from feedviews.plans import hr_views, scores
+from tests import oracle
+
+PAIRS = [
+    (hr_views.hr_lines_to_blocks, hr_views.HR_LINES_TO_BLOCKS_SQL),
+    (hr_views.quarantine_bad_hr_lines, hr_views.QUARANTINE_BAD_HR_LINES_SQL),
+    (hr_views.hr_feed_reconciliation, hr_views.HR_FEED_RECONCILIATION_SQL),
+    (hr_views.hr_current_state, hr_views.HR_CURRENT_STATE_SQL),
+    (hr_views.hr_typed_blocks, hr_views.HR_TYPED_BLOCKS_SQL),
+    (hr_views.hr_history_intervals, hr_views.HR_HISTORY_INTERVALS_SQL),
+    (hr_views.hr_init_vs_hist_changes, hr_views.HR_INIT_VS_HIST_CHANGES_SQL),
+    (hr_views.hr_incomplete_persons, hr_views.HR_INCOMPLETE_PERSONS_SQL),
+    (hr_views.qualification_view, hr_views.QUALIFICATION_VIEW_SQL),
+    (hr_views.employee_assembly, hr_views.EMPLOYEE_ASSEMBLY_SQL),
+    (hr_views.person_nationality_contract_tree, hr_views.PERSON_NATIONALITY_CONTRACT_TREE_SQL),
+    (scores.score_map_totals, scores.SCORE_MAP_TOTALS_SQL),
+    (scores.score_map_latest, scores.SCORE_MAP_LATEST_SQL),
+    (scores.score_map_ordered_fold, scores.SCORE_MAP_ORDERED_FOLD_SQL),
+    (scores.score_map_global_totals, scores.SCORE_MAP_GLOBAL_TOTALS_SQL),
+    (scores.score_totals_normalized, scores.SCORE_TOTALS_NORMALIZED_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def con(data_dir):
+    return oracle.duck(f"{data_dir}/sf0.01")
+
+
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_job_matches_reference_sql(spark, data_dir, con, job, sql):
+    df = job(spark, f"{data_dir}/sf0.01")
+    expected = oracle.duck_rows(con, sql, df.columns)
+    actual = oracle.spark_rows(df)
+    assert actual == expected, oracle.diff(expected, actual)
