@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedviews.functions.columns import amount_value, is_readable_amount, iso_instant
 from feedviews.operators.controls import apply_controls
+from feedviews.operators.packing import pack_envelopes
 from feedviews.operators.routing import NESTED_BLOCKS, canonical
 from feedviews.plans import learning
 from feedviews.sources.envelopes import parse_envelopes, read_lines
@@ -433,3 +434,28 @@ def functional_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
         + ", failed array<string>, accepted boolean, outcome string"
     )
     return store.read_all("controlled", "outcome", schema).drop("outcome")
+
+
+# ---------------------------------------------------------------- repacking
+
+
+def repack_envelopes(spark: SparkSession, tables_dir: str, batch: int = OVERSIZED_RECORDS) -> DataFrame:
+    """Routed records re-packed into envelopes of one block and 1 to ``batch`` records.
+
+    The envelopes are also written as JSON lines under the run, the shape the
+    feed reader takes, so a repacked feed can be read back as a feed.
+    """
+    raw = learning.raw_view(spark, tables_dir)
+    end_point = F.col("record").getItem("endPoint")
+    routed = raw.filter(end_point.isin([s.name for s in NESTED_BLOCKS])).select(
+        end_point.alias("block"), "record"
+    )
+    packed = pack_envelopes(routed, "block", "record", batch).select(
+        "source", F.lit("other").alias("autre"), "record_count", "value"
+    )
+    store = learning.open_run(spark)
+    path = store.area_path("repacked")
+    packed.select("source", "autre", "value").write.mode("errorifexists").json(path)
+    schema = "source string, autre string, value array<map<string,string>>"
+    back = spark.read.schema(schema).json(path)
+    return back.select("source", "autre", F.size("value").alias("record_count"), "value")
