@@ -5,6 +5,7 @@ They read whole tables into memory, so they are for small test tables only.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -12,7 +13,13 @@ import pyarrow.parquet as pq
 
 
 def read_table(path: str) -> list[dict]:
-    return pq.read_table(path).to_pylist()
+    """Rows of a Parquet table, timestamps as naive UTC datetimes."""
+    rows = pq.read_table(path).to_pylist()
+    for row in rows:
+        for k, v in row.items():
+            if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+                row[k] = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return rows
 
 
 class _Num(str):
@@ -136,3 +143,182 @@ def learning_draft(blocks: list[dict]) -> list[tuple]:
 
 def multiset(rows) -> Counter:
     return Counter(tuple(r) for r in rows)
+
+
+# ---------------------------------------------------------------- more reports
+
+import datetime as _dt
+import re as _re
+from decimal import Decimal as _Dec
+
+IDS = {"training": "trainingObjectId", "session": "sessionObjectId", "price": "priceObjectId"}
+AMOUNT = _re.compile(r"^-?[0-9]+(\.[0-9]{1,2})?$")
+INSTANT = _re.compile(
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+)
+
+
+def readable(amount):
+    return amount is not None and AMOUNT.match(amount.strip(" ")) is not None
+
+
+def instant(text):
+    if text is None or not INSTANT.match(text):
+        return None
+    try:
+        v = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def envelope_info(lines):
+    out = []
+    for row in lines:
+        env = parse_object(row["line"])
+        out.append((row, env))
+    return out
+
+
+def feed_reconciliation(lines):
+    per = {}
+    for row, env in envelope_info(lines):
+        f = per.setdefault(row["file_name"], Counter())
+        f["lines"] += 1
+        if env is None:
+            f["malformed"] += 1
+            continue
+        f["envelopes"] += 1
+        value = env.get("value")
+        if isinstance(value, list):
+            for e in value:
+                if isinstance(e, dict):
+                    f["records"] += 1
+                    ep = e.get("endPoint")
+                    f[f"to_{ep}" if ep in BLOCKS else "unrouted"] += 1
+    cols = ["lines", "envelopes", "malformed", "records", "to_training", "to_session", "to_price", "unrouted"]
+    return [(fn, *[c[k] for k in cols]) for fn, c in per.items()]
+
+
+def quarantine(lines):
+    out = []
+    for row, env in envelope_info(lines):
+        line = row["line"]
+        if line.strip(" \t\n\r\x0b\x0c") == "":
+            reason = "empty"
+        elif env is None:
+            reason = "malformed"
+        elif env.get("source") is None:
+            reason = "no_source"
+        elif env.get("value") is None:
+            reason = "no_value"
+        elif env.get("value") == []:
+            reason = "empty_value"
+        else:
+            continue
+        out.append((row["file_name"], row["line_no"], row["received_at"], reason))
+    return out
+
+
+def current_state(records):
+    best = {}
+    for r in records:
+        ep = r["record"].get("endPoint")
+        if ep not in BLOCKS:
+            continue
+        oid = r["record"].get(IDS[ep])
+        if oid is None:
+            continue
+        up = instant(r["record"].get("updatedAt"))
+        rank = (up is not None, up or _dt.datetime(1970, 1, 1), r["received_at"], r["file_name"], r["line_no"],
+                r["record_index"])
+        key = (ep, oid)
+        if key not in best or rank > best[key][0]:
+            rec = r["record"]
+            name = rec.get("learningName") if ep == "training" else rec.get("sessionName") if ep == "session" else None
+            parent = rec.get("trainingFk") if ep == "session" else rec.get("sessionFk") if ep == "price" else None
+            amount = rec.get("priceAmount") if ep == "price" else None
+            best[key] = (rank, (ep, oid, name, parent, amount, up))
+    return [v[1] for v in best.values()]
+
+
+def current_draft(current):
+    blocks = []
+    for ep, oid, name, parent, amount, _ in current:
+        row = {"block": ep}
+        if ep == "training":
+            row.update(trainingObjectId=oid, learningName=name)
+        elif ep == "session":
+            row.update(sessionObjectId=oid, sessionName=name, trainingFk=parent)
+        else:
+            row.update(priceObjectId=oid, priceAmount=amount, sessionFk=parent)
+        blocks.append(row)
+    return learning_draft(blocks)
+
+
+def price_totals(draft):
+    per = {}
+    for formation, fid, sid, _, pid, prix in draft:
+        p = per.setdefault(fid, {"sessions": set(), "prices": 0, "total": _Dec("0.00"), "unreadable": 0})
+        if sid is not None:
+            p["sessions"].add(sid)
+        if pid is not None:
+            p["prices"] += 1
+            if readable(prix):
+                p["total"] += _Dec(prix.strip(" "))
+            else:
+                p["unreadable"] += 1
+    return [(fid, len(p["sessions"]), p["prices"], p["total"].quantize(_Dec("0.01")), p["unreadable"])
+            for fid, p in per.items()]
+
+
+def orphans(blocks):
+    t_ids = {b["trainingObjectId"] for b in blocks if b["block"] == "training"}
+    s_ids = {b["sessionObjectId"] for b in blocks if b["block"] == "session"}
+    out = []
+    for b in blocks:
+        if b["block"] == "session":
+            oid, fk, parents = b["sessionObjectId"], b["trainingFk"], t_ids
+        elif b["block"] == "price":
+            oid, fk, parents = b["priceObjectId"], b["sessionFk"], s_ids
+        else:
+            continue
+        reason = "null_parent" if fk is None else "no_parent" if fk not in parents else None
+        if reason:
+            out.append((b["block"], b["file_name"], b["line_no"], b["record_index"], oid, fk, reason))
+    return out
+
+
+def fanout(blocks):
+    prices = Counter(b["sessionFk"] for b in blocks if b["block"] == "price" and b["sessionFk"] is not None)
+    per = {}
+    for b in blocks:
+        if b["block"] == "training" and b["trainingObjectId"] is not None:
+            per.setdefault(b["trainingObjectId"], [0, 0, 0, 0])[0] += 1
+    for b in blocks:
+        if b["block"] == "session" and b["trainingFk"] in per:
+            p = per[b["trainingFk"]]
+            pc = prices.get(b["sessionObjectId"], 0) if b["sessionObjectId"] is not None else 0
+            p[1] += 1
+            p[2] += pc
+            p[3] += max(1, pc)
+    return [(t, p[0], p[1], p[2], p[0] * (p[3] if p[1] else 1)) for t, p in per.items()]
+
+
+def late_arrivals(records):
+    per = {}
+    for r in records:
+        ep = r["record"].get("endPoint")
+        if ep not in BLOCKS:
+            continue
+        up = instant(r["record"].get("updatedAt"))
+        if up is None:
+            continue
+        lag = (r["received_at"] - up)
+        lag_us = lag.days * 86400 * 10**6 + lag.seconds * 10**6 + lag.microseconds
+        key = (ep, r["received_at"].date())
+        p = per.setdefault(key, [0, 0, None])
+        p[0] += 1
+        p[1] += lag_us > 86400 * 10**6
+        p[2] = lag_us if p[2] is None else max(p[2], lag_us)
+    return [(b, d, n, late, mx // 10**6) for (b, d), (n, late, mx) in per.items()]
