@@ -92,8 +92,10 @@ def left_join(
     hot_left = left.filter(is_hot_left).withColumn(
         "_salt_l", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
     )
+    # Spread the hot child rows round-robin over the buckets by their position in
+    # the scan; this reads no extra column and is stable when a task is retried.
     hot_right = right.filter(rk.isin(hot_lit)).withColumn(
-        "_salt_r", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.lit(buckets))
+        "_salt_r", F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
     )
     # Every hot key occurs on the right, so each hot parent row finds a match and
     # the inner join equals the left join for these keys.

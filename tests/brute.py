@@ -322,3 +322,112 @@ def late_arrivals(records):
         p[1] += lag_us > 86400 * 10**6
         p[2] = lag_us if p[2] is None else max(p[2], lag_us)
     return [(b, d, n, late, mx // 10**6) for (b, d), (n, late, mx) in per.items()]
+
+
+# ---------------------------------------------------------------- flat feed
+
+FLAT_TAGS = {"trainingBase": "training", "training_base": "training", "training_session": "session",
+             "training_price": "price"}
+FLAT_ID = {"training": "objectId", "session": "sessionObjectId", "price": "priceObjectId"}
+
+
+def flat_records(lines):
+    out = []
+    for row in lines:
+        obj = parse_object(row["line"])
+        if obj is None:
+            continue
+        out.append({**row, "record": {k: _text(v) for k, v in obj.items()}})
+    return out
+
+
+def flat_canonical(records):
+    out = []
+    for r in records:
+        rec = r["record"]
+        block = FLAT_TAGS.get(rec.get("endPoint"))
+        if block is None:
+            continue
+        name = rec.get("learningName") if block == "training" else rec.get("sessionName") if block == "session" else None
+        if block == "session":
+            parent = rec.get("trainFk")
+        elif block == "price":
+            parent = rec.get("tSessFk") if "tSessFk" in rec else rec.get("tSessionFk")
+        else:
+            parent = None
+        out.append({
+            "file_name": r["file_name"], "line_no": r["line_no"], "received_at": r["received_at"],
+            "block": block, "object_id": rec.get(FLAT_ID[block]), "name": name, "parent_fk": parent,
+            "amount": rec.get("priceAmount") if block == "price" else None, "updatedAt": rec.get("updatedAt"),
+        })
+    return out
+
+
+def flat_quarantine(lines):
+    out = []
+    for row in lines:
+        line = row["line"]
+        if line.strip(" \t\n\r\x0b\x0c") == "":
+            out.append((row["file_name"], row["line_no"], "empty"))
+            continue
+        try:
+            obj = _decode(line)
+        except (ValueError, TypeError):
+            out.append((row["file_name"], row["line_no"], "malformed"))
+            continue
+        if not isinstance(obj, dict):
+            out.append((row["file_name"], row["line_no"], "not_object"))
+            continue
+        tag = _text(obj.get("endPoint"))
+        if tag is None:
+            reason = "no_tag"
+        elif tag not in FLAT_TAGS:
+            reason = "unknown_tag"
+        elif obj.get(FLAT_ID[FLAT_TAGS[tag]]) is None:
+            reason = "no_id"
+        else:
+            continue
+        out.append((row["file_name"], row["line_no"], reason))
+    return out
+
+
+def canonical_blocks(rows):
+    """Canonical rows as learning-draft blocks."""
+    out = []
+    for r in rows:
+        b = {"block": r["block"]}
+        if r["block"] == "training":
+            b.update(trainingObjectId=r["object_id"], learningName=r["name"])
+        elif r["block"] == "session":
+            b.update(sessionObjectId=r["object_id"], sessionName=r["name"], trainingFk=r["parent_fk"])
+        else:
+            b.update(priceObjectId=r["object_id"], priceAmount=r["amount"], sessionFk=r["parent_fk"])
+        out.append(b)
+    return out
+
+
+def nested_canonical(blocks):
+    out = []
+    for b in blocks:
+        blk = b["block"]
+        out.append({
+            "feed": "nested", "file_name": b["file_name"], "line_no": b["line_no"],
+            "record_index": b["record_index"], "block": blk, "object_id": b[IDS[blk]],
+            "name": b.get("learningName") if blk == "training" else b.get("sessionName") if blk == "session" else None,
+            "parent_fk": b.get("trainingFk") if blk == "session" else b.get("sessionFk") if blk == "price" else None,
+            "amount": b.get("priceAmount") if blk == "price" else None,
+        })
+    return out
+
+
+def flat_current(rows):
+    best = {}
+    for r in rows:
+        if r["object_id"] is None:
+            continue
+        up = instant(r["updatedAt"])
+        rank = (up is not None, up or _dt.datetime(1970, 1, 1), r["received_at"], r["file_name"], r["line_no"])
+        key = (r["block"], r["object_id"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (r["block"], r["object_id"], r["name"], r["parent_fk"], r["amount"], up))
+    return [v[1] for v in best.values()]
