@@ -431,3 +431,126 @@ def flat_current(rows):
         if key not in best or rank > best[key][0]:
             best[key] = (rank, (r["block"], r["object_id"], r["name"], r["parent_fk"], r["amount"], up))
     return [v[1] for v in best.values()]
+
+
+def schema_drift(records):
+    per = {}
+    for r in records:
+        ep = r["record"].get("endPoint")
+        if ep not in BLOCKS:
+            continue
+        for k, v in r["record"].items():
+            if k in BLOCKS[ep]:
+                continue
+            p = per.setdefault((ep, k), [0, None])
+            p[0] += 1
+            if v is not None and (p[1] is None or v.encode("utf-8") < p[1].encode("utf-8")):
+                p[1] = v
+    return [(b, k, n, ex) for (b, k), (n, ex) in per.items()]
+
+
+def attribute_view(blocks):
+    out = []
+    for b in blocks:
+        blk = b["block"]
+        oid = b[IDS[blk]]
+        if oid is None:
+            continue
+        for f in BLOCKS[blk]:
+            if f in ("endPoint", IDS[blk]) or b.get(f) is None:
+                continue
+            out.append((b["file_name"], b["line_no"], b["record_index"], oid, blk, f, b[f]))
+    return out
+
+
+def attribute_profile(blocks):
+    per = {}
+    for b in blocks:
+        for f in BLOCKS[b["block"]]:
+            p = per.setdefault((b["block"], f), [0, 0, set(), None])
+            p[0] += 1
+            v = b.get(f)
+            if v is not None:
+                p[1] += 1
+                p[2].add(v)
+                p[3] = len(v) if p[3] is None else max(p[3], len(v))
+    return [(b, f, n, filled, len(d), mx) for (b, f), (n, filled, d, mx) in per.items()]
+
+
+def duplicates(blocks):
+    per = {}
+    for b in blocks:
+        oid = b[IDS[b["block"]]]
+        if oid is None:
+            continue
+        p = per.setdefault((b["block"], oid), [0, set()])
+        p[0] += 1
+        p[1].add(tuple(b.get(f) for f in BLOCKS[b["block"]]))
+    return [(blk, oid, n, len(v)) for (blk, oid), (n, v) in per.items() if n >= 2]
+
+
+def hot_keys(blocks, share=0.01):
+    out = []
+    for child, fk in (("session", "trainingFk"), ("price", "sessionFk")):
+        rows = [b for b in blocks if b["block"] == child]
+        counts = Counter(b[fk] for b in rows if b[fk] is not None)
+        for k, n in counts.items():
+            if n / len(rows) >= share:
+                out.append((f"{child}.{fk}", k, n, n / len(rows)))
+    return out
+
+
+def childless(blocks):
+    fks = {b["trainingFk"] for b in blocks if b["block"] == "session" and b["trainingFk"] is not None}
+    return [(b["file_name"], b["line_no"], b["record_index"], b["trainingObjectId"], b["learningName"])
+            for b in blocks if b["block"] == "training" and b["trainingObjectId"] not in fks]
+
+
+def typed_prices(blocks):
+    out = []
+    for b in blocks:
+        if b["block"] != "price":
+            continue
+        ok = readable(b["priceAmount"])
+        amount = _Dec(b["priceAmount"].strip(" ")).quantize(_Dec("0.01")) if ok else None
+        out.append((b["file_name"], b["line_no"], b["record_index"], b["priceObjectId"], b["priceAmount"],
+                    b["sessionFk"], amount, ok))
+    return out
+
+
+def late_versions(records):
+    rows = []
+    for r in records:
+        ep = r["record"].get("endPoint")
+        if ep not in BLOCKS:
+            continue
+        oid = r["record"].get(IDS[ep])
+        up = instant(r["record"].get("updatedAt"))
+        if oid is None or up is None:
+            continue
+        rows.append((ep, oid, r["file_name"], r["line_no"], r["record_index"], up, r["received_at"]))
+    by_obj = {}
+    for row in rows:
+        by_obj.setdefault((row[0], row[1]), []).append(row)
+    out = []
+    for group in by_obj.values():
+        for row in group:
+            earlier = [o[5] for o in group if o[6] < row[6]]
+            newest = max(earlier) if earlier else None
+            if newest is not None and newest > row[5]:
+                out.append((*row, newest))
+    return out
+
+
+def controls(draft):
+    out = []
+    for row in draft:
+        failed = []
+        if row[2] is None:
+            failed.append("has_session")
+        if row[4] is None:
+            failed.append("has_price")
+        if row[4] is not None and not readable(row[5]):
+            failed.append("amount_readable")
+        out.append((*row, tuple(failed), not failed))
+    return out
