@@ -21,6 +21,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -102,20 +103,27 @@ class RunStore:
         return self.spark.read.schema(schema).parquet(path).filter(F.col(part_col) == name)
 
     def read_all(self, area: str, part_col: str, schema) -> DataFrame:
-        """Rows of every complete name of the area, as one frame."""
+        """Rows of every complete name of the area, as one frame and one scan.
+
+        Attempt folders are read together; a filter on the attempt and name
+        partition columns keeps each name's committed attempt only.
+        """
         done = self.completed(area)
-        frames = []
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        base = self.area_path(area)
         by_attempt: dict[str, list[str]] = {}
         for name, attempt in done.items():
             by_attempt.setdefault(attempt, []).append(name)
-        for attempt, names in sorted(by_attempt.items()):
-            path = f"{self.area_path(area)}/attempt={attempt}"
-            frames.append(
-                self.spark.read.schema(schema).parquet(path).filter(F.col(part_col).isin(names))
-            )
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        keep = None
+        for attempt, names in by_attempt.items():
+            cond = (F.col("attempt") == attempt) & F.col(part_col).isin(names)
+            keep = cond if keep is None else keep | cond
+        full = _with_attempt(self.spark, schema)
+        paths = [f"{base}/attempt={a}" for a in sorted(by_attempt)]
+        return self.spark.read.schema(full).option("basePath", base).parquet(*paths).filter(keep).drop("attempt")
+
+
+def _with_attempt(spark: SparkSession, schema):
+    struct = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    return StructType([*struct.fields, StructField("attempt", StringType())])

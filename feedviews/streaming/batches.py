@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 class BatchLog:
@@ -50,14 +50,19 @@ class BatchLog:
         return {b: loc for b, (_, loc) in chosen.items()}
 
     def read(self) -> DataFrame:
-        """Rows of every committed batch, each batch once, with its batch_id."""
-        frames = [
-            self.spark.read.schema(self.schema).parquet(loc).withColumn("batch_id", F.lit(b).cast("bigint"))
-            for b, loc in sorted(self.committed().items())
-        ]
-        if not frames:
-            return self.spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Rows of every committed batch, each batch once, with its batch_id.
+
+        All committed attempt folders are read by one scan; ``batch_id`` comes
+        from the folder names.
+        """
+        locations = [loc for _, loc in sorted(self.committed().items())]
+        schema = StructType([*self.schema.fields, StructField("batch_id", LongType()),
+                             StructField("attempt", StringType())])
+        if not locations:
+            return self.spark.createDataFrame([], schema).drop("attempt")
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", self.path)
+            .parquet(*locations)
+            .drop("attempt")
+        )
