@@ -22,6 +22,15 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(feed_path(tables_dir, "draft_catalog"))
 
 
+CATALOG_SCHEMA = "entity string, needs string, mapping map<string,string>"
+
+
+def read_catalog_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A catalog kept as JSON files, each a (possibly multi-line) array of
+    definitions: entity, needs, mapping."""
+    return spark.read.schema(CATALOG_SCHEMA).option("multiLine", True).json(paths)
+
+
 def layout_table(spark: SparkSession) -> DataFrame:
     """(block, field) pairs of the HR layouts, igg included in every block."""
     rows = [(b, f) for b, fields in hr.HR_LAYOUTS.items() for f in ("igg", *fields)]

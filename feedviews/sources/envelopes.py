@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedviews.functions.columns import first_value_per_key
 from feedviews.functions.exact_json import has_risky_number, parse_envelope_exact
@@ -91,3 +92,14 @@ def explode_records(envelopes: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """file_name, line_no, received_at, source, autre, record_index, record."""
     return explode_records(parse_envelopes(read_lines(spark, path)))
+
+
+def parse_text_records(df: DataFrame, column: str, fields: list[str], keep: list[str] = ()) -> DataFrame:
+    """Read a column of JSON object text under a fixed list of text fields.
+
+    Missing attributes become NULL and other attributes are dropped; the
+    ``keep`` columns are carried along.
+    """
+    schema = StructType([StructField(f, StringType()) for f in fields])
+    parsed = df.select(*keep, F.from_json(column, schema).alias("_r"))
+    return parsed.select(*keep, *[F.col("_r").getField(f).alias(f) for f in fields])

@@ -9,6 +9,8 @@ the block's layout; values stay token text.  Rejected lines and value defects
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ DATE_FIELDS = ("birthDate", "startDate")
 DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
-def hr_fields() -> list[str]:
+def hr_fields(layouts: dict[str, tuple[str, ...]] = HR_LAYOUTS) -> list[str]:
+    """Payload fields of all blocks of ``layouts``, in block order, each once."""
     out: list[str] = []
-    for fields in HR_LAYOUTS.values():
+    for fields in layouts.values():
         for f in fields:
             if f not in out:
                 out.append(f)
@@ -53,11 +56,15 @@ def _by_block(values: dict[str, Column]) -> Column:
     return expr
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
-    """Adds text (one trailing CR dropped), tokens, block and token checks."""
+def tokenize(lines: DataFrame, layouts: dict[str, tuple[str, ...]] = HR_LAYOUTS, sep: str = "_") -> DataFrame:
+    """Adds text (one trailing CR dropped), tokens, block and token checks.
+
+    ``layouts`` gives the payload fields of each block; the first token must
+    name a block exactly and a line holds block, key, payload and tag tokens.
+    """
     text = F.regexp_replace("line", "\r\\z", "")
-    out = lines.withColumn("text", text).withColumn("tokens", F.split("text", "_", -1))
-    expected = _by_block({b: F.lit(3 + len(fs)) for b, fs in HR_LAYOUTS.items()})
+    out = lines.withColumn("text", text).withColumn("tokens", F.split("text", re.escape(sep), -1))
+    expected = _by_block({b: F.lit(3 + len(fs)) for b, fs in layouts.items()})
     return out.select(
         "*",
         F.get("tokens", 0).alias("block"),
@@ -66,25 +73,35 @@ def tokenize(lines: DataFrame) -> DataFrame:
     )
 
 
-def field_values(tokens: str = "tokens") -> dict[str, Column]:
+def field_values(layouts: dict[str, tuple[str, ...]] = HR_LAYOUTS) -> dict[str, Column]:
     """Each payload field read from its token position in the line's block."""
     out = {}
-    for f in HR_FIELDS:
+    for f in hr_fields(layouts):
         out[f] = _by_block(
-            {b: F.get(tokens, 2 + fs.index(f)) for b, fs in HR_LAYOUTS.items() if f in fs}
+            {b: F.get("tokens", 2 + fs.index(f)) for b, fs in layouts.items() if f in fs}
         )
     return out
 
 
-def block_rows(tokenized: DataFrame) -> DataFrame:
-    """Accepted lines as HR block rows, one per line, fields as token text."""
+def block_rows(
+    tokenized: DataFrame,
+    layouts: dict[str, tuple[str, ...]] = HR_LAYOUTS,
+    tags: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Accepted lines as block rows, one per line, fields as token text.
+
+    ``tags`` optionally keeps only lines whose tag is one of them.
+    """
     ok = F.col("expected_tokens").isNotNull() & (F.col("n_tokens") == F.col("expected_tokens"))
-    fields = field_values()
+    fields = field_values(layouts)
+    tag = F.get("tokens", F.col("n_tokens") - 1)
+    if tags is not None:
+        ok = ok & tag.isin(list(tags))
     return tokenized.filter(ok).select(
         "block", "file_name", "line_no",
         F.get("tokens", 1).alias("igg"),
-        *[fields[f].alias(f) for f in HR_FIELDS],
-        F.get("tokens", F.col("n_tokens") - 1).alias("tag"),
+        *[fields[f].alias(f) for f in hr_fields(layouts)],
+        tag.alias("tag"),
         *[c for c in ("received_at",) if c in tokenized.columns],
     )
 
