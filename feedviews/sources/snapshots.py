@@ -50,17 +50,23 @@ class RunStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
+        self._known: dict[str, dict[str, str]] = {}
 
     def area_path(self, area: str) -> str:
         return f"{self.root}/{self.run_id}/{area}"
 
     def completed(self, area: str) -> dict[str, str]:
-        """name -> attempt for every complete name of the area."""
-        try:
-            rows = self.spark.read.parquet(self.area_path(area) + "/_complete").collect()
-        except AnalysisException:
-            return {}
-        return {r["name"]: r["attempt"] for r in rows}
+        """name -> attempt for every complete name of the area.
+
+        Markers are read once per area and kept up to date by ``write``.
+        """
+        if area not in self._known:
+            try:
+                rows = self.spark.read.parquet(self.area_path(area) + "/_complete").collect()
+            except AnalysisException:
+                rows = []
+            self._known[area] = {r["name"]: r["attempt"] for r in rows}
+        return dict(self._known[area])
 
     def write(
         self,
@@ -92,6 +98,7 @@ class RunStore:
             )
             marks.coalesce(1).write.mode("append").parquet(self.area_path(area) + "/_complete")
             done = {**done, **{n: attempt for n in pending}}
+            self._known[area] = dict(done)
         return done
 
     def read(self, area: str, part_col: str, name: str, schema) -> DataFrame:
