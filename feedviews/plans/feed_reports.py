@@ -70,6 +70,34 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("unrouted", F.col("records") - routed)
 
 
+def feed_volume_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per envelope source, target block and UTC day of arrival.
+
+    Shows which sources deliver which record types (bulk envelopes mix them)
+    and how much lands nowhere (block 'unrouted').  Counted per line from the
+    parsed array, without exploding records.
+    """
+    env = _envelopes(spark, tables_dir).filter(F.col("is_envelope"))
+    value = F.coalesce(F.col("value"), F.array())
+    names = [s.name for s in NESTED_BLOCKS]
+
+    def routed_to(name: str) -> Column:
+        return F.size(F.filter(value, lambda e: e.isNotNull() & (e.getItem("endPoint") == name)))
+
+    counts = {n: routed_to(n) for n in names}
+    counts["unrouted"] = F.size(
+        F.filter(value, lambda e: e.isNotNull() & ~F.coalesce(e.getItem("endPoint").isin(names), F.lit(False)))
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / DAY_SECONDS).cast("int"))
+    per_line = env.select("source", day.alias("day"), *[c.alias(n) for n, c in counts.items()])
+    per_day = per_line.groupBy("source", "day").agg(*[F.sum(n).alias(n) for n in counts])
+    long = F.explode(F.array(*[F.struct(F.lit(n).alias("block"), F.col(n).cast("bigint").alias("records"))
+                               for n in counts]))
+    return per_day.select("source", "day", long.alias("b")).select(
+        "source", "day", "b.block", "b.records"
+    ).filter(F.col("records") > 0)
+
+
 def quarantine_bad_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that cannot feed any block, with the first failing reason.
 

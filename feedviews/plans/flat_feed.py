@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedviews.operators.current import VersionedTable, with_version
 from feedviews.operators.routing import NESTED_BLOCKS, canonical
 from feedviews.plans import learning
+from feedviews.plans.current_state import late_versions
 from feedviews.sources import flat
 from feedviews.sources.envelopes import read_lines
 from feedviews.sources.snapshots import RunStore
@@ -134,3 +135,10 @@ def flat_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = VersionedTable(spark, store.area_path("flat_current"), FLAT_CURRENT_SCHEMA)
     table.merge(versioned.select(*table.schema.fieldNames()), ["block", "object_id"])
     return table.read().select("block", "object_id", "name", "parent_fk", "amount", "updated_at")
+
+
+def flat_late_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat-feed rows received after a newer version of the same object."""
+    store = learning.open_run(spark)
+    rows = write_flat_snapshot(spark, tables_dir, store).filter(F.col("object_id").isNotNull())
+    return late_versions(with_version(rows)).drop("record_index")

@@ -187,3 +187,14 @@ def join_drafts_multi(spark: SparkSession, tables_dir: str, run_id: str | None =
         both = tagged if both is None else both.unionByName(tagged)
     store.write(both, "drafts", "draft", list(drafts))
     return store.read_all("drafts", "draft", DRAFT_SCHEMA).select("draft", *DRAFT_COLUMNS)
+
+
+def session_catalog(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """The session-rooted catalogue draft alone, saved under the run id.
+
+    Every session with its training (NULLs when the training is unknown) and
+    its prices: the view of sessions on offer, orphans included.
+    """
+    store = open_run(spark, run_id)
+    write_block_snapshots(spark, tables_dir, store)
+    return write_draft(store, session_catalog_draft(read_block_snapshots(store)), "session_catalog")

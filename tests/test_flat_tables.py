@@ -64,3 +64,21 @@ def test_merge_and_combined_draft(spark, tables, flat_rows):
 
 def test_flat_current_state(spark, tables, flat_rows):
     assert _rows(flat_feed.flat_current_state(spark, tables)) == Counter(brute.flat_current(flat_rows))
+
+
+def test_flat_late_versions(spark, tables, flat_rows):
+    rows = []
+    for r in flat_rows:
+        up = brute.instant(r["updatedAt"])
+        if r["object_id"] is not None and up is not None:
+            rows.append((r["block"], r["object_id"], r["file_name"], r["line_no"], up, r["received_at"]))
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[:2], []).append(row)
+    exp = Counter()
+    for group in groups.values():
+        for row in group:
+            earlier = [o[4] for o in group if o[5] < row[5]]
+            if earlier and max(earlier) > row[4]:
+                exp[(*row, max(earlier))] += 1
+    assert _rows(flat_feed.flat_late_versions_report(spark, tables)) == exp
