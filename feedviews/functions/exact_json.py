@@ -145,25 +145,31 @@ ENVELOPE_TYPE = StructType(
 )
 
 
-@pandas_udf(ENVELOPE_TYPE)
-def parse_envelope_exact(lines: pd.Series) -> pd.DataFrame:
-    """Arrow-batched exact parse of envelope lines."""
+def _parse_envelope_batch(lines: pd.Series) -> pd.DataFrame:
     decoder = make_decoder()
     rows = [parse_envelope_text(line, decoder) for line in lines]
     return pd.DataFrame(rows, columns=["is_object", "source", "autre", "value"])
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once per
+# line instead of copying it into pushed-down filters.
+parse_envelope_exact = pandas_udf(_parse_envelope_batch, ENVELOPE_TYPE).asNondeterministic()
+parse_envelope_exact.__doc__ = "Arrow-batched exact parse of envelope lines."
+
+
 RECORD_TYPE = StructType(
     [StructField("is_object", BooleanType()), StructField("record", _TEXT_MAP)]
 )
 
 
-@pandas_udf(RECORD_TYPE)
-def parse_record_exact(lines: pd.Series) -> pd.DataFrame:
-    """Arrow-batched exact parse of one-record-per-line text."""
+def _parse_record_batch(lines: pd.Series) -> pd.DataFrame:
     decoder = make_decoder()
     out = []
     for line in lines:
         rec = record_map(_load(line, decoder))
         out.append((rec is not None, rec))
     return pd.DataFrame(out, columns=["is_object", "record"])
+
+
+parse_record_exact = pandas_udf(_parse_record_batch, RECORD_TYPE).asNondeterministic()
+parse_record_exact.__doc__ = "Arrow-batched exact parse of one-record-per-line text."
