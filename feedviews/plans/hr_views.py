@@ -229,7 +229,7 @@ def person_nationality_contract_tree(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables (registered under their own names) that
 # state what the jobs above return; the tests compare each job with its SQL.
 

@@ -66,7 +66,7 @@ def approx_distinct_learners(spark: SparkSession, tables_dir: str, rsd: float =
     return rows.groupBy("group_id").agg(F.approx_count_distinct("_k", rsd).cast("double").alias("estimate"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _SCORE_ENTRIES = """

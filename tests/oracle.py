@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with its DuckDB reference SQL as multisets."""
+"""Compare a Spark job's rows with the rows of a DuckDB statement, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the sf0.01 tables."""
+"""Jobs against DuckDB statements of their expected results, over the sf0.01 tables."""
 
 import pytest
 
@@ -31,7 +31,7 @@ def con(data_dir):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_dir, con, job, sql):
+def test_job_matches_duckdb_sql(spark, data_dir, con, job, sql):
     df = job(spark, f"{data_dir}/sf0.01")
     expected = oracle.duck_rows(con, sql, df.columns)
     actual = oracle.spark_rows(df)
