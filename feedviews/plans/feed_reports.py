@@ -487,3 +487,137 @@ def repack_envelopes(spark: SparkSession, tables_dir: str, batch: int = OVERSIZE
     schema = "source string, autre string, value array<map<string,string>>"
     back = spark.read.schema(schema).json(path)
     return back.select("source", "autre", F.size("value").alias("record_count"), "value")
+
+
+# ---------------------------------------------------------------- expected results in SQL
+# DuckDB statements over the raw tables (registered under their own names) that
+# state what some of the jobs above return.  DuckDB's JSON functions rewrite
+# bare numbers the way Spark's do, so only jobs whose output holds no such
+# value text are stated here.
+
+_FEED_SQL = r"""
+env AS (
+  SELECT file_name, line_no, received_at, line,
+    coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS is_env
+  FROM envelope_lines
+),
+elems AS (
+  SELECT file_name, line_no, received_at, source, CAST(i - 1 AS INTEGER) AS record_index, elem
+  FROM (
+    SELECT file_name, line_no, received_at, json_extract_string(line, '$.source') AS source,
+      unnest(json_extract(line, '$.value[*]')) AS elem,
+      generate_subscripts(json_extract(line, '$.value[*]'), 1) AS i
+    FROM env WHERE is_env AND json_type(line, '$.value') = 'ARRAY'
+  )
+),
+records AS (
+  SELECT *, json_extract_string(elem, '$.endPoint') AS endPoint
+  FROM elems WHERE json_type(elem) = 'OBJECT'
+),
+blocks AS (
+  SELECT endPoint AS block, file_name, line_no, record_index, received_at,
+    json_extract_string(elem, '$.updatedAt') AS updatedAt,
+    CASE WHEN endPoint = 'training' THEN json_extract_string(elem, '$.trainingObjectId') END AS trainingObjectId,
+    CASE WHEN endPoint = 'training' THEN json_extract_string(elem, '$.learningName') END AS learningName,
+    CASE WHEN endPoint = 'session' THEN json_extract_string(elem, '$.sessionObjectId') END AS sessionObjectId,
+    CASE WHEN endPoint = 'session' THEN json_extract_string(elem, '$.sessionName') END AS sessionName,
+    CASE WHEN endPoint = 'session' THEN json_extract_string(elem, '$.trainingFk') END AS trainingFk,
+    CASE WHEN endPoint = 'price' THEN json_extract_string(elem, '$.priceObjectId') END AS priceObjectId,
+    CASE WHEN endPoint = 'price' THEN json_extract_string(elem, '$.sessionFk') END AS sessionFk
+  FROM records WHERE endPoint IN ('training', 'session', 'price')
+)"""
+
+FEED_RECONCILIATION_SQL = f"""WITH {_FEED_SQL},
+per_file_lines AS (
+  SELECT file_name, count(*) AS lines, sum(CAST(is_env AS BIGINT)) AS envelopes,
+    sum(CAST(NOT is_env AS BIGINT)) AS malformed
+  FROM env GROUP BY file_name
+),
+per_file_records AS (
+  SELECT file_name, count(*) AS records,
+    count(*) FILTER (WHERE endPoint = 'training') AS to_training,
+    count(*) FILTER (WHERE endPoint = 'session') AS to_session,
+    count(*) FILTER (WHERE endPoint = 'price') AS to_price,
+    count(*) FILTER (WHERE endPoint IS NULL OR endPoint NOT IN ('training', 'session', 'price')) AS unrouted
+  FROM records GROUP BY file_name
+)
+SELECT l.file_name, l.lines, l.envelopes, l.malformed, coalesce(r.records, 0) AS records,
+  coalesce(r.to_training, 0) AS to_training, coalesce(r.to_session, 0) AS to_session,
+  coalesce(r.to_price, 0) AS to_price, coalesce(r.unrouted, 0) AS unrouted
+FROM per_file_lines l LEFT JOIN per_file_records r USING (file_name)"""
+
+UNROUTED_RECORDS_SQL = f"""WITH {_FEED_SQL}
+SELECT file_name, line_no, record_index, source, endPoint AS end_point FROM records
+WHERE endPoint IS NULL OR endPoint NOT IN ('training', 'session', 'price')"""
+
+OVERSIZED_ENVELOPES_SQL = f"""WITH {_FEED_SQL}
+SELECT file_name, line_no, json_extract_string(line, '$.source') AS source,
+  CAST(json_array_length(line, '$.value') AS INTEGER) AS record_count, CAST(strlen(line) AS BIGINT) AS bytes
+FROM env WHERE is_env AND json_type(line, '$.value') = 'ARRAY' AND json_array_length(line, '$.value') > 1000"""
+
+REDELIVERED_ENVELOPES_SQL = """
+SELECT first.file_name AS first_file, first.line_no AS first_line_no, deliveries,
+  first.received_at AS first_received, last_received
+FROM (
+  SELECT arg_min({'file_name': file_name, 'line_no': line_no, 'received_at': received_at},
+                 (received_at, file_name, line_no)) AS first,
+    count(*) AS deliveries, max(received_at) AS last_received
+  FROM envelope_lines WHERE line <> '' GROUP BY line HAVING count(*) >= 2
+)"""
+
+CHILDLESS_TRAININGS_SQL = f"""WITH {_FEED_SQL}
+SELECT t.file_name, t.line_no, t.record_index, t.trainingObjectId, t.learningName
+FROM blocks t WHERE t.block = 'training' AND NOT EXISTS (
+  SELECT 1 FROM blocks s WHERE s.block = 'session' AND s.trainingFk = t.trainingObjectId)"""
+
+ORPHAN_CHILDREN_SQL = f"""WITH {_FEED_SQL}
+SELECT block, file_name, line_no, record_index, sessionObjectId AS object_id, trainingFk AS parent_fk,
+  CASE WHEN trainingFk IS NULL THEN 'null_parent' ELSE 'no_parent' END AS reason
+FROM blocks s WHERE block = 'session' AND (trainingFk IS NULL OR NOT EXISTS (
+  SELECT 1 FROM blocks t WHERE t.block = 'training' AND t.trainingObjectId = s.trainingFk))
+UNION ALL
+SELECT block, file_name, line_no, record_index, priceObjectId, sessionFk,
+  CASE WHEN sessionFk IS NULL THEN 'null_parent' ELSE 'no_parent' END
+FROM blocks p WHERE block = 'price' AND (sessionFk IS NULL OR NOT EXISTS (
+  SELECT 1 FROM blocks s WHERE s.block = 'session' AND s.sessionObjectId = p.sessionFk))"""
+
+DRAFT_FANOUT_STATS_SQL = f"""WITH {_FEED_SQL},
+pc AS (SELECT sessionFk, count(*) AS n FROM blocks WHERE block = 'price' AND sessionFk IS NOT NULL GROUP BY sessionFk),
+per_training AS (
+  SELECT s.trainingFk, count(*) AS sessions, sum(coalesce(pc.n, 0)) AS prices,
+    sum(greatest(coalesce(pc.n, 0), 1)) AS units
+  FROM blocks s LEFT JOIN pc ON pc.sessionFk = s.sessionObjectId
+  WHERE s.block = 'session' AND s.trainingFk IS NOT NULL GROUP BY s.trainingFk
+),
+t AS (SELECT trainingObjectId, count(*) AS training_rows FROM blocks
+      WHERE block = 'training' AND trainingObjectId IS NOT NULL GROUP BY trainingObjectId)
+SELECT t.trainingObjectId, t.training_rows, coalesce(p.sessions, 0) AS sessions,
+  coalesce(p.prices, 0) AS prices, t.training_rows * coalesce(p.units, 1) AS draft_rows
+FROM t LEFT JOIN per_training p ON p.trainingFk = t.trainingObjectId"""
+
+HOT_JOIN_KEYS_SQL = f"""WITH {_FEED_SQL},
+keyed AS (
+  SELECT 'session.trainingFk' AS join_column, trainingFk AS key_value, block FROM blocks WHERE block = 'session'
+  UNION ALL
+  SELECT 'price.sessionFk', sessionFk, block FROM blocks WHERE block = 'price'
+),
+totals AS (SELECT join_column, count(*) AS total FROM keyed GROUP BY join_column)
+SELECT k.join_column, k.key_value, count(*) AS rows, count(*) / any_value(t.total) AS share
+FROM keyed k JOIN totals t USING (join_column)
+WHERE k.key_value IS NOT NULL
+GROUP BY k.join_column, k.key_value
+HAVING count(*) / any_value(t.total) >= 0.01"""
+
+LATE_ARRIVALS_SQL = f"""WITH {_FEED_SQL},
+dated AS (
+  SELECT block, received_at,
+    CASE WHEN regexp_matches(updatedAt,
+      '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$')
+      THEN TRY_CAST(updatedAt AS TIMESTAMPTZ) END AS updated
+  FROM blocks
+)
+SELECT block, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(updated) > 86400000000) AS late_rows,
+  CAST(floor(max(epoch_us(received_at) - epoch_us(updated)) / 1000000.0) AS BIGINT) AS max_lag_seconds
+FROM dated WHERE updated IS NOT NULL
+GROUP BY block, day"""

@@ -2,10 +2,19 @@
 
 import pytest
 
-from feedviews.plans import hr_views, scores
+from feedviews.plans import feed_reports, hr_views, scores
 from tests import oracle
 
 PAIRS = [
+    (feed_reports.feed_reconciliation, feed_reports.FEED_RECONCILIATION_SQL),
+    (feed_reports.unrouted_records, feed_reports.UNROUTED_RECORDS_SQL),
+    (feed_reports.oversized_envelopes, feed_reports.OVERSIZED_ENVELOPES_SQL),
+    (feed_reports.redelivered_envelopes, feed_reports.REDELIVERED_ENVELOPES_SQL),
+    (feed_reports.childless_trainings, feed_reports.CHILDLESS_TRAININGS_SQL),
+    (feed_reports.orphan_children, feed_reports.ORPHAN_CHILDREN_SQL),
+    (feed_reports.draft_fanout_stats, feed_reports.DRAFT_FANOUT_STATS_SQL),
+    (feed_reports.hot_join_keys, feed_reports.HOT_JOIN_KEYS_SQL),
+    (feed_reports.late_arrivals, feed_reports.LATE_ARRIVALS_SQL),
     (hr_views.hr_lines_to_blocks, hr_views.HR_LINES_TO_BLOCKS_SQL),
     (hr_views.quarantine_bad_hr_lines, hr_views.QUARANTINE_BAD_HR_LINES_SQL),
     (hr_views.hr_feed_reconciliation, hr_views.HR_FEED_RECONCILIATION_SQL),
