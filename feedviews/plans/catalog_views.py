@@ -168,3 +168,25 @@ def assignment_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise ValueError(f"expected one 'assignment_view' definition, found {len(rows)}")
     blocks = hr_views.init_blocks(hr_views.hr_snapshot(spark, tables_dir))
     return hr_views.assemble_entity(blocks, needed_blocks(rows[0]["needs"]), _ordered(rows[0]["entries"]))
+
+
+# ---------------------------------------------------------------- expected results in SQL
+# DuckDB statements over the raw tables that state what two of the jobs return.
+
+READ_DRAFT_CATALOG_SQL = """
+SELECT entity, needs,
+  CASE WHEN mapping IS NULL THEN NULL
+       ELSE CAST(to_json(map_from_entries(list_sort(map_entries(mapping)))) AS VARCHAR) END AS mappingAsJson
+FROM draft_catalog"""
+
+ASSIGNMENT_VIEW_SQL = r"""
+WITH hr AS (
+  SELECT string_split(regexp_replace(line, '\r$', ''), '_') AS tok FROM hr_lines
+),
+rows AS (
+  SELECT DISTINCT tok[1] AS block, tok[2] AS igg, tok[3] AS a, tok[4] AS b
+  FROM hr WHERE len(tok) = 5 AND tok[5] = 'INIT' AND tok[1] IN ('CONTRACT', 'JOB')
+)
+SELECT c.igg, c.a AS site, c.b AS "from", j.b AS title
+FROM (SELECT * FROM rows WHERE block = 'CONTRACT') c
+LEFT JOIN (SELECT * FROM rows WHERE block = 'JOB') j ON c.igg = j.igg"""

@@ -2,10 +2,12 @@
 
 import pytest
 
-from feedviews.plans import feed_reports, hr_views, scores
+from feedviews.plans import catalog_views, feed_reports, hr_views, scores
 from tests import oracle
 
 PAIRS = [
+    (catalog_views.read_draft_catalog, catalog_views.READ_DRAFT_CATALOG_SQL),
+    (catalog_views.assignment_view, catalog_views.ASSIGNMENT_VIEW_SQL),
     (feed_reports.feed_reconciliation, feed_reports.FEED_RECONCILIATION_SQL),
     (feed_reports.unrouted_records, feed_reports.UNROUTED_RECORDS_SQL),
     (feed_reports.oversized_envelopes, feed_reports.OVERSIZED_ENVELOPES_SQL),
