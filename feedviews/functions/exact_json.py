@@ -31,13 +31,14 @@ from pyspark.sql.types import (
 # installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A bare number token (after ':', '[' or ',') whose text the JVM parser would not
-# keep: an exponent, a fraction ending in zero, seven or more integer digits,
-# ten or more fraction digits, a value below 0.01, or a negative zero.  Matching
-# inside string values only costs speed, never correctness.
+# A bare number after a colon (an attribute value) whose text the JVM parser
+# would not keep: an exponent, a fraction ending in zero, seven or more integer
+# digits, ten or more fraction digits, a value below 0.01, or a negative zero.
+# Bare numbers inside arrays are nested values, compared as JSON, so they need
+# no exact text.  Matching inside string values only costs speed, never
+# correctness.
 RISKY_NUMBER = (
-    r"[:\[,]\s*(?:-0(?![.\d])|-?(?:\d+[eE]|\d+\.\d*0(?!\d)|\d+\.\d+[eE]"
-    r"|\d{7,}\.|\d+\.\d{10,}|0\.00))"
+    r":\s*(?:-0(?![.\d])|-?(?:\d+[eE]|\d+\.\d*0(?!\d)|\d+\.\d+[eE]|\d{7,}\.|\d+\.\d{10,}|0\.00))"
 )
 
 

@@ -22,26 +22,24 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE, tracked: int = 4096) -> list:
     """Non-NULL values of ``key`` holding at least ``share`` of the rows.
 
-    There are at most ``1 / share`` of them.  Counting is a partial aggregate,
-    so the hot key itself does not skew this step.
+    One aggregation over the key column: a row count and a frequent-items
+    sketch (``approx_top_k``) of bounded size, merged across tasks, so no
+    per-key table is shuffled.  A key near the threshold may fall on either
+    side, which only changes how it is joined, never the join's result; the
+    sketch reports only values that occur.
     """
-    total = df.count()
-    if total == 0:
+    limit = int(1 / share)
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(`{key}`, {limit + 1}, {tracked})").alias("top"),
+    ).collect()[0]
+    if not row["n"]:
         return []
-    threshold = max(2, math.ceil(share * total))
-    rows = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") >= threshold)
-        .select(key)
-        .limit(int(1 / share) + 1)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    threshold = max(2, math.ceil(share * row["n"]))
+    return [t["item"] for t in row["top"] if t["item"] is not None and t["count"] >= threshold]
 
 
 def _salt_buckets(df: DataFrame) -> int:

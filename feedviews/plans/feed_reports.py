@@ -14,7 +14,7 @@ from feedviews.operators.controls import apply_controls
 from feedviews.operators.packing import pack_envelopes
 from feedviews.operators.routing import NESTED_BLOCKS, canonical
 from feedviews.plans import learning
-from feedviews.sources.envelopes import parse_envelopes, read_lines
+from feedviews.sources.envelopes import parse_envelopes, read_lines, read_records
 
 POSITION = learning.POSITION
 HOT_SHARE = 0.01
@@ -176,7 +176,7 @@ def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrouted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose endPoint names no block exactly, with their type tag."""
-    raw = learning.raw_view(spark, tables_dir)
+    raw = read_records(spark, learning.feed_path(tables_dir, "envelope_lines"), first_values=False)
     end_point = F.col("record").getItem("endPoint")
     names = [s.name for s in NESTED_BLOCKS]
     return raw.filter(~F.coalesce(end_point.isin(names), F.lit(False))).select(
@@ -421,19 +421,26 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     ).select(F.col("z.level").alias("level"), F.col("z.value").alias("value"))
 
 
-def approx_top_trainings(spark: SparkSession, tables_dir: str, share: float = HOT_SHARE) -> DataFrame:
-    """Trainings owning at least ``share`` of all session rows.
+def approx_top_trainings(
+    spark: SparkSession, tables_dir: str, share: float = HOT_SHARE, tracked: int = 65536
+) -> DataFrame:
+    """Trainings owning about ``share`` or more of all session rows.
 
-    Counts are exact (a combinable aggregate over the foreign key), which is
-    within any error bound asked of an estimate and costs one pass.
+    One pass over the session block with a frequent-items sketch
+    (``approx_top_k``) tracking ``tracked`` items: its counts are off by a
+    small fraction of the rows at most, and keys are reported when their
+    estimate reaches ``share`` of the rows.
     """
-    sessions = _block(_snapshot_rows(spark, tables_dir), "session")
-    n = sessions.count()
-    counts = sessions.filter(F.col("trainingFk").isNotNull()).groupBy("trainingFk").agg(
-        F.count(F.lit(1)).alias("c")
+    sessions = _block(learning.routed_blocks(spark, tables_dir), "session")
+    limit = int(2 / share)
+    top = sessions.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(trainingFk, {limit}, {tracked})").alias("top"),
     )
-    return counts.filter(F.col("c") >= F.lit(n * share)).select(
-        "trainingFk", F.col("c").cast("double").alias("estimate")
+    return (
+        top.select("n", F.explode("top").alias("t"))
+        .filter(F.col("t.item").isNotNull() & (F.col("t.count") >= F.col("n") * share))
+        .select(F.col("t.item").alias("trainingFk"), F.col("t.count").cast("double").alias("estimate"))
     )
 
 

@@ -66,8 +66,13 @@ def raw_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def routed_blocks(spark: SparkSession, tables_dir: str, match: str = "exact") -> DataFrame:
-    """Block rows of all blocks in one wide frame, straight from the feed."""
-    return route_records(raw_view(spark, tables_dir), NESTED_BLOCKS, match=match)
+    """Block rows of all blocks in one wide frame, straight from the feed.
+
+    Exact routing only looks attributes up, so records keep repeated keys
+    (a lookup finds the first value); substring routing reads whole records.
+    """
+    records = read_records(spark, feed_path(tables_dir, "envelope_lines"), first_values=match != "exact")
+    return route_records(records, NESTED_BLOCKS, match=match)
 
 
 def write_block_snapshots(

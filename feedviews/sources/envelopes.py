@@ -7,7 +7,7 @@ one JSON object are counted as malformed instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,9 +18,6 @@ from feedviews.functions.exact_json import has_risky_number, parse_envelope_exac
 ENVELOPE_SCHEMA = (
     "source string, autre string, value array<map<string,string>>, _corrupt string"
 )
-# Fallback for lines that are JSON objects but whose ``value`` is not an array
-# of objects: keep ``value`` as JSON text and read its elements one by one.
-LENIENT_SCHEMA = "source string, autre string, value string, _corrupt string"
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 LINE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
@@ -31,67 +28,55 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _parse_on_jvm(lines: DataFrame) -> DataFrame:
-    strict = F.from_json("line", ENVELOPE_SCHEMA, _CORRUPT)
-    lenient = F.from_json("line", LENIENT_SCHEMA, _CORRUPT)
-    parsed = lines.withColumn("_s", strict).withColumn(
-        "_l", F.when(F.col("_s._corrupt").isNotNull(), lenient)
-    )
-    strict_ok = F.col("_s").isNotNull() & F.col("_s._corrupt").isNull()
-    lenient_ok = F.col("_l").isNotNull() & F.col("_l._corrupt").isNull()
-    lenient_value = F.transform(
-        F.from_json(F.col("_l.value"), "array<string>"),
-        lambda e: F.from_json(e, "map<string,string>"),
-    )
-    return parsed.select(
-        *[c for c in lines.columns],
-        (strict_ok | lenient_ok).alias("is_envelope"),
-        F.when(strict_ok, F.col("_s.source")).when(lenient_ok, F.col("_l.source")).alias("source"),
-        F.when(strict_ok, F.col("_s.autre")).when(lenient_ok, F.col("_l.autre")).alias("autre"),
-        F.when(strict_ok, F.col("_s.value")).when(lenient_ok, lenient_value).alias("value"),
-    )
-
-
-def _parse_exactly(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_p", parse_envelope_exact("line")).select(
-        *[c for c in lines.columns],
-        F.col("_p.is_object").alias("is_envelope"),
-        F.col("_p.source").alias("source"),
-        F.col("_p.autre").alias("autre"),
-        F.col("_p.value").alias("value"),
-    )
-
-
-def parse_envelopes(lines: DataFrame) -> DataFrame:
+def parse_envelopes(lines: DataFrame, exact: Column | None = None) -> DataFrame:
     """Adds is_envelope, source, autre and value (array of record maps).
 
-    Lines whose bare numbers the JVM parser would rewrite go through the exact
-    Arrow-batched parser; all others stay on ``from_json``.
+    One pass: each line is checked once for bare numbers the JVM parser would
+    rewrite.  Those lines, and the rare lines ``from_json`` rejects (not JSON,
+    or a ``value`` that is not an array of objects), go to the exact
+    Arrow-batched parser; other lines reach it as NULL, which costs nothing to
+    ship.  All remaining lines are parsed by ``from_json``.  ``exact``
+    overrides which lines take the exact parser (``F.lit(False)`` for a feed
+    known to quote its numbers skips the check).
     """
-    risky = has_risky_number(F.col("line"))
-    return _parse_on_jvm(lines.filter(~risky)).unionByName(
-        _parse_exactly(lines.filter(risky))
+    choice = has_risky_number(F.col("line")) if exact is None else exact
+    staged = lines.withColumn("_risky", choice)
+    staged = staged.withColumn("_s", F.when(~F.col("_risky"), F.from_json("line", ENVELOPE_SCHEMA, _CORRUPT)))
+    use_exact = F.col("_risky") | F.col("_s._corrupt").isNotNull()
+    staged = staged.withColumn("_exact", F.coalesce(use_exact, F.lit(False)))
+    staged = staged.withColumn("_p", parse_envelope_exact(F.when(F.col("_exact"), F.col("line"))))
+    exact_col = F.col("_exact")
+    return staged.select(
+        *lines.columns,
+        F.when(exact_col, F.col("_p.is_object")).otherwise(F.col("_s").isNotNull()).alias("is_envelope"),
+        F.when(exact_col, F.col("_p.source")).otherwise(F.col("_s.source")).alias("source"),
+        F.when(exact_col, F.col("_p.autre")).otherwise(F.col("_s.autre")).alias("autre"),
+        F.when(exact_col, F.col("_p.value")).otherwise(F.col("_s.value")).alias("value"),
     )
 
 
-def explode_records(envelopes: DataFrame) -> DataFrame:
+def explode_records(envelopes: DataFrame, first_values: bool = True) -> DataFrame:
     """One row per JSON-object element of ``value``; positions count null elements.
 
     Keeps every input column except line and value, adding record_index and
-    record (map of attribute to text, first value of a repeated key kept).
+    record (map of attribute to text).  With ``first_values`` a repeated
+    attribute keeps only its first value; without it the map may hold repeats,
+    which is enough for jobs that only look attributes up (a lookup finds the
+    first) and spares rebuilding every map.
     """
     keep = [c for c in envelopes.columns if c not in ("line", "value", "is_envelope")]
-    return (
+    exploded = (
         envelopes.filter(F.col("is_envelope"))
         .select(*keep, F.posexplode("value").alias("record_index", "_rec"))
         .filter(F.col("_rec").isNotNull())
-        .select(*keep, "record_index", first_value_per_key(F.col("_rec")).alias("record"))
     )
+    record = first_value_per_key(F.col("_rec")) if first_values else F.col("_rec")
+    return exploded.select(*keep, "record_index", record.alias("record"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, first_values: bool = True) -> DataFrame:
     """file_name, line_no, received_at, source, autre, record_index, record."""
-    return explode_records(parse_envelopes(read_lines(spark, path)))
+    return explode_records(parse_envelopes(read_lines(spark, path)), first_values)
 
 
 def parse_text_records(df: DataFrame, column: str, fields: list[str], keep: list[str] = ()) -> DataFrame:

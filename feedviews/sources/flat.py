@@ -24,27 +24,24 @@ FLAT_ID = {"training": "objectId", "session": "sessionObjectId", "price": "price
 CANONICAL_COLUMNS = ["block", "object_id", "name", "parent_fk", "amount"]
 
 
-def _parse_on_jvm(lines: DataFrame) -> DataFrame:
-    m = F.from_json("line", "map<string,string>")
-    return lines.withColumn("_m", m).select(
+def parse_flat_lines(lines: DataFrame, exact: Column | None = None) -> DataFrame:
+    """Adds is_object and record (attribute map, first value of a repeated key).
+
+    One pass: lines whose bare numbers the JVM parser would rewrite go to the
+    exact Arrow-batched parser, all others to ``from_json``; ``exact``
+    overrides the choice.
+    """
+    choice = has_risky_number(F.col("line")) if exact is None else exact
+    staged = lines.withColumn("_risky", choice)
+    staged = staged.withColumn("_m", F.when(~F.col("_risky"), F.from_json("line", "map<string,string>")))
+    staged = staged.withColumn("_p", parse_record_exact(F.when(F.col("_risky"), F.col("line"))))
+    return staged.select(
         *lines.columns,
-        F.col("_m").isNotNull().alias("is_object"),
-        first_value_per_key(F.col("_m")).alias("record"),
+        F.when(F.col("_risky"), F.col("_p.is_object")).otherwise(F.col("_m").isNotNull()).alias("is_object"),
+        F.when(F.col("_risky"), F.col("_p.record")).otherwise(first_value_per_key(F.col("_m"))).alias("record"),
     )
 
 
-def _parse_exactly(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_p", parse_record_exact("line")).select(
-        *lines.columns, F.col("_p.is_object").alias("is_object"), F.col("_p.record").alias("record")
-    )
-
-
-def parse_flat_lines(lines: DataFrame) -> DataFrame:
-    """Adds is_object and record (attribute map) to each line."""
-    risky = has_risky_number(F.col("line"))
-    return _parse_on_jvm(lines.filter(~risky)).unionByName(_parse_exactly(lines.filter(risky)))
-
-
 def flat_block(record: Column) -> Column:
     """Canonical block of a flat record, by exact tag; NULL for other tags."""
     tag = record.getItem("endPoint")

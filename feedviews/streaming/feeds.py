@@ -75,7 +75,7 @@ def start_feed_ingest(lines: DataFrame, out_root: str, checkpoint: str, availabl
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_envelopes(batch).persist()
         try:
-            routed = route_records(explode_records(parsed), NESTED_BLOCKS)
+            routed = route_records(explode_records(parsed, first_values=False), NESTED_BLOCKS)
             blocks.write(routed, batch_id, partition_by=("block",))
             bad = parsed.filter(~F.col("is_envelope")).groupBy("file_name").agg(
                 F.count(F.lit(1)).alias("malformed")
@@ -106,7 +106,7 @@ def start_current_blocks(
     drafts = VersionedTable(spark, f"{out_root}/draft", DRAFT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_records(explode_records(parse_envelopes(batch)), NESTED_BLOCKS)
+        routed = route_records(explode_records(parse_envelopes(batch), first_values=False), NESTED_BLOCKS)
         table.merge(current_state.versioned_rows(routed), ["block", "object_id"])
         if publish_draft:
             drafts.commit(current_state.current_draft(table.read()))
@@ -130,7 +130,7 @@ def start_hourly_volume(lines: DataFrame, out_root: str, checkpoint: str, availa
     """
     spark = lines.sparkSession
     log = BatchLog(spark, f"{out_root}/hourly", HOURLY_SCHEMA)
-    routed = route_records(explode_records(parse_envelopes(lines)), NESTED_BLOCKS)
+    routed = route_records(explode_records(parse_envelopes(lines), first_values=False), NESTED_BLOCKS)
     counts = routed.groupBy("block", F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records")
     ).select("block", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")

@@ -60,10 +60,9 @@ def test_jvm_and_exact_parsers_agree_on_safe_lines(spark):
     df = _lines(spark, safe)
     risky = df.filter(F.col("line").rlike(RISKY_NUMBER)).count()
     assert 0 < risky < len(safe)
-    from feedviews.sources import envelopes
-
-    jvm = envelopes._parse_on_jvm(df.filter(~F.col("line").rlike(RISKY_NUMBER)))
-    exact = envelopes._parse_exactly(df.filter(~F.col("line").rlike(RISKY_NUMBER)))
+    safe_lines = df.filter(~F.col("line").rlike(RISKY_NUMBER))
+    jvm = parse_envelopes(safe_lines, exact=F.lit(False))
+    exact = parse_envelopes(safe_lines, exact=F.lit(True))
 
     def norm(parsed):
         out = {}
@@ -80,7 +79,7 @@ def test_risky_number_pattern():
     import re
 
     pat = re.compile(RISKY_NUMBER)
-    for text in ['{"a": 12.50}', '{"a": 1e3}', '{"a": [1.0]}', '{"a": 12345678.5}', '{"a": -0}', '{"a": 0.001}']:
+    for text in ['{"a": 12.50}', '{"a": 1e3}', '{"a":1.0}', '{"a": 12345678.5}', '{"a": -0}', '{"a": 0.001}']:
         assert pat.search(text), text
-    for text in ['{"a": 12.5}', '{"a": 3344}', '{"a": "12.50"}', '{"a": 2835.59}']:
+    for text in ['{"a": 12.5}', '{"a": 3344}', '{"a": "12.50"}', '{"a": 2835.59}', '{"a": [1.0]}']:
         assert not pat.search(text), text
