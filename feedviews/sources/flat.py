@@ -27,19 +27,22 @@ CANONICAL_COLUMNS = ["block", "object_id", "name", "parent_fk", "amount"]
 def parse_flat_lines(lines: DataFrame, exact: Column | None = None) -> DataFrame:
     """Adds is_object and record (attribute map, first value of a repeated key).
 
-    One pass: lines whose bare numbers the JVM parser would rewrite go to the
-    exact Arrow-batched parser, all others to ``from_json``; ``exact``
-    overrides the choice.
+    Lines whose bare numbers the JVM parser would rewrite go to the exact
+    Arrow-batched parser and all others to ``from_json``; ``exact`` overrides
+    the choice.  Flat lines are short and such lines rare, so the table is
+    scanned twice (once per parser) rather than passing every line through
+    the Python step.
     """
     choice = has_risky_number(F.col("line")) if exact is None else exact
-    staged = lines.withColumn("_risky", choice)
-    staged = staged.withColumn("_m", F.when(~F.col("_risky"), F.from_json("line", "map<string,string>")))
-    staged = staged.withColumn("_p", parse_record_exact(F.when(F.col("_risky"), F.col("line"))))
-    return staged.select(
+    on_jvm = lines.filter(~choice).withColumn("_m", F.from_json("line", "map<string,string>")).select(
         *lines.columns,
-        F.when(F.col("_risky"), F.col("_p.is_object")).otherwise(F.col("_m").isNotNull()).alias("is_object"),
-        F.when(F.col("_risky"), F.col("_p.record")).otherwise(first_value_per_key(F.col("_m"))).alias("record"),
+        F.col("_m").isNotNull().alias("is_object"),
+        first_value_per_key(F.col("_m")).alias("record"),
     )
+    exactly = lines.filter(choice).withColumn("_p", parse_record_exact("line")).select(
+        *lines.columns, F.col("_p.is_object").alias("is_object"), F.col("_p.record").alias("record")
+    )
+    return on_jvm.unionByName(exactly)
 
 
 def flat_block(record: Column) -> Column:
