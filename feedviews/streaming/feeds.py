@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedviews.operators.current import VersionedTable
+from feedviews.operators.current import VersionedTable, latest_versions
 from feedviews.operators.maps import assemble_maps
 from feedviews.operators.routing import NESTED_BLOCKS, route_records
 from feedviews.plans import current_state
@@ -118,6 +118,34 @@ def read_current_blocks(spark: SparkSession, out_root: str) -> DataFrame:
     return current_state.current_table(spark, f"{out_root}/current").read().select(*current_state.CURRENT_COLUMNS)
 
 
+def start_current_state(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Current state kept by Structured Streaming's state store.
+
+    The newest version per (block, object id) is a streaming aggregation whose
+    state lives in the checkpoint; each micro-batch appends only the objects
+    it changed to a change log, so a batch costs what it changes, not the size
+    of the whole state.  ``read_current_state`` folds the log.
+    """
+    spark = lines.sparkSession
+    log = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA)
+    routed = route_records(explode_records(parse_envelopes(lines), first_values=False), NESTED_BLOCKS)
+    newest = latest_versions(current_state.versioned_rows(routed), ["block", "object_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+
+    writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_current_state(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current state: the newest logged version of every object."""
+    changes = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA).read().drop("batch_id")
+    return latest_versions(changes, ["block", "object_id"]).select(*current_state.CURRENT_COLUMNS)
+
+
 def read_published_draft(spark: SparkSession, out_root: str) -> DataFrame:
     return VersionedTable(spark, f"{out_root}/draft", DRAFT_SCHEMA).read()
 
