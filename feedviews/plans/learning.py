@@ -81,10 +81,12 @@ def write_block_snapshots(
     store: RunStore,
     resume: bool = False,
     match: str = "exact",
+    single_file: bool = False,
 ) -> None:
     """Parse the feed once and write every block's snapshot under the run."""
     routed = routed_blocks(spark, tables_dir, match)
-    store.write(routed, "blocks", "block", [s.name for s in NESTED_BLOCKS], resume=resume)
+    names = [s.name for s in NESTED_BLOCKS]
+    store.write(routed, "blocks", "block", names, resume=resume, single_file=single_file)
 
 
 def read_block_snapshots(store: RunStore) -> dict[str, DataFrame]:

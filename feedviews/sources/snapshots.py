@@ -75,11 +75,14 @@ class RunStore:
         part_col: str,
         names: list[str],
         resume: bool = False,
+        single_file: bool = False,
     ) -> dict[str, str]:
         """Write ``df`` partitioned by ``part_col`` for the given names.
 
         Without ``resume`` a run that already holds any complete name is refused.
         With ``resume`` complete names are skipped and the rest written afresh.
+        ``single_file`` gathers each name into one file (one task per name), for
+        small outputs that other tools read as a single file.
         """
         done = self.completed(area)
         if done and not resume:
@@ -87,9 +90,11 @@ class RunStore:
         pending = [n for n in names if n not in done]
         if pending:
             attempt = uuid.uuid4().hex
+            rows = df.filter(F.col(part_col).isin(pending))
+            if single_file:
+                rows = rows.repartition(len(pending), part_col)
             (
-                df.filter(F.col(part_col).isin(pending))
-                .write.partitionBy(part_col)
+                rows.write.partitionBy(part_col)
                 .mode("errorifexists")
                 .parquet(f"{self.area_path(area)}/attempt={attempt}")
             )
