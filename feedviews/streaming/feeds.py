@@ -41,6 +41,7 @@ FLAT_INGEST_SCHEMA = (
 FLAT_QUARANTINE_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string, reason string"
 HOURLY_SCHEMA = "block string, window_start timestamp, window_end timestamp, records bigint"
 SCORE_STATE_SCHEMA = "group_id bigint, _k string, _total double"
+COMPACTED_SCHEMA = current_state.CURRENT_SCHEMA + ", upto_batch bigint"
 DRAFT_SCHEMA = ", ".join(
     f"{c} string" for c in ["formation", "formationId", "sessionId", "nomSession", "prixCatalogueId", "prix"]
 )
@@ -141,9 +142,40 @@ def start_current_state(lines: DataFrame, out_root: str, checkpoint: str, availa
 
 
 def read_current_state(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current state: the newest logged version of every object."""
-    changes = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA).read().drop("batch_id")
-    return latest_versions(changes, ["block", "object_id"]).select(*current_state.CURRENT_COLUMNS)
+    """The current state: the newest version of every object.
+
+    Folds the latest compacted snapshot (if any) with the changes logged
+    after it.
+    """
+    changes = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA).read()
+    base = VersionedTable(spark, f"{out_root}/current_compacted", COMPACTED_SCHEMA)
+    if base.latest_version():
+        snapshot = base.read()
+        upto = snapshot.agg(F.max("upto_batch")).collect()[0][0]
+        changes = changes.filter(F.col("batch_id") > F.lit(upto)).unionByName(snapshot.withColumnRenamed("upto_batch", "batch_id"))
+    newest = latest_versions(changes.drop("batch_id"), ["block", "object_id"])
+    return newest.select(*current_state.CURRENT_COLUMNS)
+
+
+def compact_current_state(spark: SparkSession, out_root: str) -> int:
+    """Fold the change log into a snapshot so that readers start from it.
+
+    Nothing is deleted; later reads skip the changes the snapshot covers.
+    Returns the number of the committed snapshot version.
+    """
+    changes = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA)
+    committed = changes.committed()
+    if not committed:
+        return 0
+    upto = max(committed)
+    base = VersionedTable(spark, f"{out_root}/current_compacted", COMPACTED_SCHEMA)
+    log = changes.read().filter(F.col("batch_id") <= F.lit(upto))
+    if base.latest_version():
+        snapshot = base.read()
+        done = snapshot.agg(F.max("upto_batch")).collect()[0][0]
+        log = log.filter(F.col("batch_id") > F.lit(done)).unionByName(snapshot.withColumnRenamed("upto_batch", "batch_id"))
+    folded = latest_versions(log.drop("batch_id"), ["block", "object_id"])
+    return base.commit(folded.withColumn("upto_batch", F.lit(upto).cast("bigint")))
 
 
 def read_published_draft(spark: SparkSession, out_root: str) -> DataFrame:
