@@ -105,8 +105,11 @@ def quarantine_bad_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     one pass over the feed.
     """
     env = _envelopes(spark, tables_dir).withColumn("reason", quarantine_reason())
+    # Quarantined lines keep their text; accepted ones are listed by position only.
     checked = env.select(
-        "file_name", "line_no", "received_at", "line", "reason",
+        "file_name", "line_no", "received_at",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
         F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined").alias("status"),
     )
     store = learning.open_run(spark)

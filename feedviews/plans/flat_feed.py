@@ -98,8 +98,11 @@ def quarantine_bad_record_lines(spark: SparkSession, tables_dir: str) -> DataFra
     Accepted and rejected lines are written side by side under the run.
     """
     parsed = parsed_flat(spark, tables_dir)
+    # Rejected lines keep their text; accepted ones are listed by position only.
     checked = parsed.withColumn("reason", flat.quarantine_reason(parsed)).select(
-        "file_name", "line_no", "received_at", "line", "reason",
+        "file_name", "line_no", "received_at",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
     )
     store = learning.open_run(spark)

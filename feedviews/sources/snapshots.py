@@ -79,6 +79,7 @@ class RunStore:
     ) -> dict[str, str]:
         """Write ``df`` partitioned by ``part_col`` for the given names.
 
+        Every row of ``df`` must belong to one of ``names``.
         Without ``resume`` a run that already holds any complete name is refused.
         With ``resume`` complete names are skipped and the rest written afresh.
         ``single_file`` gathers each name into one file (one task per name), for
@@ -90,7 +91,9 @@ class RunStore:
         pending = [n for n in names if n not in done]
         if pending:
             attempt = uuid.uuid4().hex
-            rows = df.filter(F.col(part_col).isin(pending))
+            # Filter only when resuming: a filter on the partition column would be
+            # pushed into the producing projections and repeat their work.
+            rows = df if len(pending) == len(names) else df.filter(F.col(part_col).isin(pending))
             if single_file:
                 rows = rows.repartition(len(pending), part_col)
             (
