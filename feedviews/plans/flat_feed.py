@@ -25,13 +25,18 @@ FLAT_CURRENT_SCHEMA = (
 )
 
 
-def parsed_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flat.parse_flat_lines(read_lines(spark, learning.feed_path(tables_dir, "record_lines")))
+def parsed_flat(spark: SparkSession, tables_dir: str, first_values: bool = True) -> DataFrame:
+    lines = read_lines(spark, learning.feed_path(tables_dir, "record_lines"))
+    return flat.parse_flat_lines(lines, first_values=first_values)
 
 
 def flat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routed flat records in the canonical layout, with received_at and updatedAt."""
-    return flat.canonical_rows(parsed_flat(spark, tables_dir).filter(F.col("is_object")))
+    """Routed flat records in the canonical layout, with received_at and updatedAt.
+
+    Routing only looks attributes up, so records may keep repeated keys (a
+    lookup finds the first value).
+    """
+    return flat.canonical_rows(parsed_flat(spark, tables_dir, first_values=False).filter(F.col("is_object")))
 
 
 def write_flat_snapshot(spark: SparkSession, tables_dir: str, store: RunStore) -> DataFrame:

@@ -24,20 +24,25 @@ FLAT_ID = {"training": "objectId", "session": "sessionObjectId", "price": "price
 CANONICAL_COLUMNS = ["block", "object_id", "name", "parent_fk", "amount"]
 
 
-def parse_flat_lines(lines: DataFrame, exact: Column | None = None) -> DataFrame:
+def parse_flat_lines(lines: DataFrame, exact: Column | None = None, first_values: bool = True) -> DataFrame:
     """Adds is_object and record (attribute map, first value of a repeated key).
 
     Lines whose bare numbers the JVM parser would rewrite go to the exact
     Arrow-batched parser and all others to ``from_json``; ``exact`` overrides
     the choice.  Flat lines are short and such lines rare, so the table is
     scanned twice (once per parser) rather than passing every line through
-    the Python step.
+    the Python step.  Without ``first_values`` a record may keep repeated
+    keys, which is enough for jobs that only look attributes up.
     """
     choice = has_risky_number(F.col("line")) if exact is None else exact
-    on_jvm = lines.filter(~choice).withColumn("_m", F.from_json("line", "map<string,string>")).select(
+    # The parse is produced by a one-element explode: filters that later jobs
+    # put on the parsed record cannot be pushed below it, so each line is
+    # parsed once rather than once in the filter and again in the projection.
+    parsed = F.explode(F.array(F.from_json("line", "map<string,string>"))).alias("_m")
+    on_jvm = lines.filter(~choice).select(*lines.columns, parsed).select(
         *lines.columns,
         F.col("_m").isNotNull().alias("is_object"),
-        first_value_per_key(F.col("_m")).alias("record"),
+        (first_value_per_key(F.col("_m")) if first_values else F.col("_m")).alias("record"),
     )
     exactly = lines.filter(choice).withColumn("_p", parse_record_exact("line")).select(
         *lines.columns, F.col("_p.is_object").alias("is_object"), F.col("_p.record").alias("record")

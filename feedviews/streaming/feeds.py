@@ -224,7 +224,7 @@ def start_flat_ingest(lines: DataFrame, out_root: str, checkpoint: str, availabl
     quarantine = BatchLog(spark, f"{out_root}/flat_quarantine", FLAT_QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = flat.parse_flat_lines(batch).persist()
+        parsed = flat.parse_flat_lines(batch, first_values=False).persist()
         try:
             rows = flat.canonical_rows(parsed.filter(F.col("is_object")))
             blocks.write(rows, batch_id, partition_by=("block",))
