@@ -69,12 +69,9 @@ def left_join(
     rkeys = [right_key] if isinstance(right_key, str) else list(right_key)
     if len(lkeys) != len(rkeys) or not lkeys:
         raise ValueError("join keys must pair up")
-    cond = None
-    for a, b in zip(lkeys, rkeys):
-        eq = F.col(a) == F.col(b)
-        cond = eq if cond is None else cond & eq
     if len(lkeys) > 1:
-        return left.join(right, cond, "left")
+        return _composite_left_join(left, right, lkeys, rkeys, hot_share)
+    cond = F.col(lkeys[0]) == F.col(rkeys[0])
     if hot is None:
         hot = hot_keys(right, rkeys[0], hot_share) if hot_share else []
     lk, rk = F.col(lkeys[0]), F.col(rkeys[0])
@@ -103,6 +100,32 @@ def left_join(
     return cold.unionByName(hot_part)
 
 
+def _composite_key(cols: list[str]) -> Column:
+    """One text key for several key columns; NULL when any part is NULL, so
+    that, as in the column-wise equality, NULL never matches."""
+    all_set = None
+    for c in cols:
+        cond = F.col(c).isNotNull()
+        all_set = cond if all_set is None else all_set & cond
+    return F.when(all_set, F.to_json(F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])))
+
+
+def _composite_left_join(left, right, lkeys, rkeys, hot_share) -> DataFrame:
+    """Composite-key left join, hot keys handled on one combined key column."""
+    if not hot_share:
+        cond = None
+        for a, b in zip(lkeys, rkeys):
+            eq = F.col(a) == F.col(b)
+            cond = eq if cond is None else cond & eq
+        return left.join(right, cond, "left")
+    joined = left_join(
+        left.withColumn("_lkey", _composite_key(lkeys)),
+        right.withColumn("_rkey", _composite_key(rkeys)),
+        "_lkey", "_rkey", hot_share=hot_share,
+    )
+    return joined.drop("_lkey", "_rkey")
+
+
 @dataclass(frozen=True)
 class JoinNode:
     """One edge of a join tree: attach ``right_table`` on ``left_key = right_key``.

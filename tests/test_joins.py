@@ -40,3 +40,16 @@ def test_join_tree_multiplies_sibling_branches(spark):
     rows = join_tree({"root": root, "x": x, "y": y}, "root", tree).collect()
     assert sum(1 for r in rows if r["root__id"] == "a") == 6
     assert [tuple(r) for r in rows if r["root__id"] == "b"] == [("b", None, None, None, None)]
+
+
+def test_composite_keys_with_hot_pairs(spark):
+    left = spark.createDataFrame(
+        [("p1", "a", 1), ("p1", "b", 2), ("p2", "a", 3), (None, "a", 4), ("p1", None, 5)],
+        "lk1 string, lk2 string, lv int",
+    )
+    right_rows = [("p1", "a", i) for i in range(60)] + [("p2", "a", 100), ("p1", "b", 101), (None, "a", 102)]
+    right = spark.createDataFrame(right_rows, "rk1 string, rk2 string, rv int")
+    plain = left.join(right, (left["lk1"] == right["rk1"]) & (left["lk2"] == right["rk2"]), "left")
+    got = left_join(left, right, ["lk1", "lk2"], ["rk1", "rk2"], hot_share=0.2)
+    assert got.columns == plain.columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
