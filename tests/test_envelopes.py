@@ -83,3 +83,18 @@ def test_risky_number_pattern():
         assert pat.search(text), text
     for text in ['{"a": 12.5}', '{"a": 3344}', '{"a": "12.50"}', '{"a": 2835.59}', '{"a": [1.0]}']:
         assert not pat.search(text), text
+
+
+def test_json_lines_keep_first_values_in_order(spark, scratch):
+    from feedviews.plans import feed_reports
+    from tests.fixtures import write_lines
+
+    # A made-up envelope with a repeated attribute, a bare number and non-ASCII text.
+    exact = '{"source": "x", "value": [{"b": "1", "a": 12.50, "b": "2", "c": "Café \\"q\\"", "d": null}]}'
+    on_jvm = '{"source": "x", "value": [{"b": "1", "a": 12.5, "b": "2", "c": "Café \\"q\\"", "d": null}]}'
+    write_lines(spark, scratch, "envelope_lines", [exact, on_jvm])
+    got = sorted(r["line"] for r in feed_reports.records_to_json_lines(spark, scratch).collect())
+    assert got == [
+        '{"b":"1","a":"12.5","c":"Café \\"q\\"","d":null}',
+        '{"b":"1","a":"12.50","c":"Café \\"q\\"","d":null}',
+    ]
