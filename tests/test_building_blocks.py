@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedviews.operators.joins import JoinNode, join_tree
 from feedviews.operators.maps import combine_maps
 from feedviews.operators.packing import pack_envelopes
-from feedviews.operators.projection import conform_positional, project_paths, rename_columns
+from feedviews.operators.projection import conform, conform_positional, project_paths, rename_columns
 from feedviews.plans import catalog_views
 from feedviews.sources import hr
 from feedviews.sources.envelopes import parse_text_records
@@ -78,6 +78,7 @@ def test_text_records_and_projections(spark):
     assert [tuple(r) for r in rows] == [(1, "x", "2", None), (2, None, None, None), (3, None, None, None)]
     swapped = rename_columns(spark.createDataFrame([(1, 2, 3)], "a int, b int, c int"), {"a": "b", "b": "a", "q": "z"})
     assert swapped.columns == ["b", "a", "c"]
+    assert conform(swapped, ["c", "b"]).collect()[0].asDict() == {"c": 3, "b": 1}
     assert conform_positional(swapped, ["x", "y"]).collect()[0].asDict() == {"x": 1, "y": 2}
     joined = spark.createDataFrame([("1", "v")], "B__f string, C__g string")
     assert project_paths(joined, {"out": "$..B.f", "o2": "C.g"}).columns == ["out", "o2"]
