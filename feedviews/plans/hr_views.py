@@ -168,6 +168,20 @@ def hr_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hr_person_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person and day: how many dated block values start then, and in which blocks.
+
+    Built on the validity intervals, one row per (igg, day) on which a job
+    status, contract or degree value starts; a partial aggregate, so a person
+    with many rows does not weigh on one task.
+    """
+    intervals = hr_history_intervals(spark, tables_dir)
+    return intervals.groupBy("igg", F.col("valid_from").alias("day")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.array_sort(F.collect_set("block")).alias("blocks"),
+    )
+
+
 def hr_init_vs_hist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads present under only one of INIT and HIST, per person and block."""
     rows = accepted_rows(hr_snapshot(spark, tables_dir)).filter(F.col("tag").isin(list(hr.HR_TAGS)))

@@ -47,3 +47,4 @@ def test_job_matches_duckdb_sql(spark, data_dir, con, job, sql):
     expected = oracle.duck_rows(con, sql, df.columns)
     actual = oracle.spark_rows(df)
     assert actual == expected, oracle.diff(expected, actual)
+

@@ -62,3 +62,16 @@ def test_entities(spark, scratch):
     ]
     missing = {r["igg"]: r["missing"] for r in hr_views.hr_incomplete_persons(spark, d).collect()}
     assert missing == {"101": ["NATIONALITY", "CONTRACT"]}
+
+
+def test_person_timeline_sums_intervals(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    intervals = hr_views.hr_history_intervals(spark, d).collect()
+    expected = {}
+    for r in intervals:
+        key = (r["igg"], r["valid_from"])
+        n, blocks = expected.get(key, (0, set()))
+        expected[key] = (n + 1, blocks | {r["block"]})
+    got = {(r["igg"], r["day"]): (r["changes"], set(r["blocks"]))
+           for r in hr_views.hr_person_timeline(spark, d).collect()}
+    assert got == expected
