@@ -98,3 +98,30 @@ def test_json_lines_keep_first_values_in_order(spark, scratch):
         '{"b":"1","a":"12.5","c":"Café \\"q\\"","d":null}',
         '{"b":"1","a":"12.50","c":"Café \\"q\\"","d":null}',
     ]
+
+
+def test_default_parse_equals_all_exact_parse_on_tables(spark, data_dir):
+    import json
+    import os
+
+    def norm(v):
+        if v is not None and v[:1] in "[{":
+            try:
+                return json.dumps(json.loads(v), sort_keys=True)
+            except ValueError:
+                return v
+        return v
+
+    for name in ("sf0.01", "odd"):
+        path = os.path.join(data_dir, name, "envelope_lines.parquet")
+        if not os.path.exists(path):
+            continue
+        lines = spark.read.parquet(path)
+
+        def records(parsed):
+            return {
+                (r["file_name"], r["line_no"], r["record_index"]): (r["source"], {k: norm(v) for k, v in r["record"].items()})
+                for r in explode_records(parsed).collect()
+            }
+
+        assert records(parse_envelopes(lines)) == records(parse_envelopes(lines, exact=F.lit(True)))
