@@ -82,3 +82,30 @@ def test_flat_late_versions(spark, tables, flat_rows):
             if earlier and max(earlier) > row[4]:
                 exp[(*row, max(earlier))] += 1
     assert _rows(flat_feed.flat_late_versions_report(spark, tables)) == exp
+
+
+def test_default_parse_equals_all_exact_parse(spark, tables):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from feedviews.sources.flat import parse_flat_lines
+
+    def norm(v):
+        if v is not None and v[:1] in "[{":
+            try:
+                return json.dumps(json.loads(v), sort_keys=True)
+            except ValueError:
+                return v
+        return v
+
+    lines = spark.read.parquet(f"{tables}/record_lines.parquet")
+
+    def records(parsed):
+        return {
+            (r["file_name"], r["line_no"]): (r["is_object"], None if r["record"] is None else
+                                             {k: norm(v) for k, v in r["record"].items()})
+            for r in parsed.collect()
+        }
+
+    assert records(parse_flat_lines(lines)) == records(parse_flat_lines(lines, exact=F.lit(True)))
