@@ -61,14 +61,15 @@ def severity_grades(examples: Examples, grades: int = GRADES, ratio: float = 20.
     return np.where(toxic, 1 + np.searchsorted(bounds, amount, side="left"), 0)
 
 
-def train(examples: Examples, grades: int = GRADES, passes: int = 4, step: float = 0.05) -> np.ndarray:
+def train(examples: Examples, grades: int = GRADES, passes: int = 8, step: float = 0.05) -> np.ndarray:
     """Fit the shared weights and the thresholds, which come last in the result.
 
     Labels of 0 and 1 only are first parted into grades; other labels are taken as grades.
     """
     labels = examples.label if len(examples) and examples.label.max() > 1 else severity_grades(examples, grades)
-    model = FollowTheLeader(1 << BITS, alpha=0.2, l1=6.0)
+    model = FollowTheLeader(1 << BITS, alpha=0.4, l1=3.0)
     cut = 1.0 + np.arange(grades)
+    least = 1.0 + 1e-3 * np.arange(grades)  # so a text without any feature, which scores 0, is not toxic
     for _ in range(passes):
         for i in range(len(examples)):
             row, grade = examples.row(i), int(min(labels[i], grades))
@@ -83,7 +84,7 @@ def train(examples: Examples, grades: int = GRADES, passes: int = 4, step: float
                 cut[grade - 1] -= step * min(below * (1 - below) / likelihood, 1.0)
             if grade < grades:
                 cut[grade] += step * min(upto * (1 - upto) / likelihood, 1.0)
-            cut = np.maximum.accumulate(cut + 1e-3 * np.arange(grades)) if (np.diff(cut) <= 0).any() else cut
+            cut = np.maximum.accumulate(np.maximum(cut, least))
     return np.concatenate([model.weights(), cut])
 
 

@@ -104,4 +104,7 @@ def fit(docs: DataFrame, sample: DataFrame, featurise: Featurise, train: Callabl
     examples = stored(rows.mapInArrow(features, "doc_id long, label int, index array<int>, value array<float>"), "examples")
     ordered = examples.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "label", F.xxhash64("index"))
     model = ordered.select("label", "index", "value").mapInArrow(learn, "model binary").collect()
+    if not model:  # not one example, so no task ran
+        nothing = np.empty(0, np.int64)
+        return train(Examples(nothing, np.zeros(1, np.int64), nothing, np.empty(0)))
     return np.frombuffer(model[0]["model"], "<f8")

@@ -77,8 +77,8 @@ class Words:
         """The text number of each word."""
         return np.repeat(np.arange(len(self)), np.diff(self.first))
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``n`` words within one text, and the text number of each."""
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every run of ``n`` words within one text, and the number of its first word."""
         if len(self.hash) < n:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         last = len(self.hash) - n + 1
@@ -87,7 +87,12 @@ class Words:
         total = np.zeros(last, np.uint64)
         for i in range(n):
             total = mix(total * np.uint64(3) + self.hash[i : i + last])
-        return total[inside], text[:last][inside]
+        return total[inside], np.flatnonzero(inside)
+
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every run of ``n`` words within one text, and its text number."""
+        hashes, first = self.windows(n)
+        return hashes, self.text_of[first]
 
 
 def spans_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

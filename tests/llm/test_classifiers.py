@@ -43,13 +43,13 @@ def test_severity_rises_with_the_number_of_insults(spark):
             text[rng.randrange(len(text))] = word.capitalize()
         return text
 
-    rows, labels = corpus(900, insult)
+    rows, labels = corpus(1800, insult)
     docs = docs_frame(spark, rows + ODD).withColumnRenamed("lang", "expected_severity").drop("expected_severity")
-    scored = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(labels[:600], "doc_id long, label int"))).collect()
+    scored = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(labels[:1500], "doc_id long, label int"))).collect()
     got = {r.doc_id: r for r in scored}
     assert len(scored) == len(rows) + len(ODD)
-    assert np.mean([(got[i].toxic_probability >= 0.5) == y for i, y in labels[600:]]) > 0.95
-    amount = [(sum(w.lower() in insults for w in t.split()), got[i].expected_severity) for i, t in rows[600:]]
+    assert np.mean([(got[i].toxic_probability >= 0.5) == y for i, y in labels[1500:]]) > 0.95
+    amount = [(sum(w.lower() in insults for w in t.split()), got[i].expected_severity) for i, t in rows[1500:]]
     assert np.mean([s for n, s in amount if n >= 8]) > np.mean([s for n, s in amount if 1 <= n <= 3]) + 0.5
     assert got[9000].toxic_probability == got[9001].toxic_probability < 0.5
 
