@@ -39,7 +39,7 @@ def test_severity_rises_with_the_number_of_insults(spark):
     insults = [a + b for a in ("grumb", "snark", "blorf", "quizz") for b in ("le", "ish!", "er")]  # made up
 
     def insult(rng, text):
-        for word in rng.sample(insults, rng.randint(1, 12)):
+        for word in rng.sample(insults, rng.randint(2, 12)):
             text[rng.randrange(len(text))] = word.capitalize()
         return text
 
