@@ -5,10 +5,11 @@ their Jaccard similarity reaches the threshold.
 
 * Equal sets form one class and go on as one document.
 * MinHash signatures are cut into bands; documents that share a band are candidates.
-* Large groups of copies are not compared pair by pair: each document is first compared
-  with a few pivots of its bands, and only documents that this leaves in different
-  components are compared with each other.
-* A candidate pair's signatures are compared batch by batch.  After each batch the pair is
+* Large groups of copies are not written out pair by pair: each document is first compared
+  with a few pivots of its bands.  Documents of one band that this leaves in different
+  components then meet in blocks of bounded size, which return only the links that join
+  components.
+* There a pair's signatures are compared batch by batch.  After each batch the pair is
   dropped if the posterior probability that it reaches the threshold is below ``MISS``.
 * Survivors are compared on their full sets.
 """
@@ -17,10 +18,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedviews.llm.components import components
@@ -38,6 +40,8 @@ BATCHES = BANDS * ROWS // 64
 MISS = 1e-3
 #: Pivots that each document is compared with before pairs are looked at.
 PIVOTS = 3
+#: Documents of one band are compared in blocks of about this many.
+BLOCK = 512
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -91,17 +95,23 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets of sorted distinct hashes reach the threshold."""
+    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= PERCENT * (len(x) + len(y) - both)
+
+
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough."""
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+        sets = ([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(c)] for c in ("set_a", "set_b"))
+        keep = [similar(x, y) for x, y in zip(*sets)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+@lru_cache
 def fewest_matches(batches: int = BATCHES, percent: int = PERCENT, miss: float = MISS) -> list[int]:
     """For each number of batches compared, the fewest equal bits with which a pair goes on.
 
@@ -121,20 +131,39 @@ def fewest_matches(batches: int = BATCHES, percent: int = PERCENT, miss: float =
     return bounds
 
 
-def _promising(x: Column, y: Column) -> Column:
-    """Compare signatures batch by batch; AND stops at the first batch that rules the pair out."""
-    different, verdict = F.lit(0), F.lit(True)
-    for i, least in enumerate(fewest_matches()):
-        different = different + F.bit_count(x[i].bitwiseXOR(y[i]))
-        verdict = verdict & (different <= 64 * (i + 1) - least)
-    return verdict
+def _join_components(block: pa.Table) -> pa.Table:
+    """The links that join components among the documents of one block, or between two blocks of one band."""
+    ids, part, component = (block.column(c).to_numpy() for c in ("a", "part", "component"))
+    bits = block.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), BATCHES)
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
+    across = len(np.unique(part)) > 1  # pairs within one part meet in that part's own block
+    most = 64 * np.arange(1, BATCHES + 1) - fewest_matches()
+    component, links = component.copy(), []
+    for i in range(len(ids) - 1):
+        left = i + 1 + np.flatnonzero((component[i + 1 :] != component[i]) & ((part[i + 1 :] != part[i]) | (not across)))
+        different = np.zeros(len(left), np.int64)
+        for batch in range(BATCHES):
+            different += np.bitwise_count(bits[i, batch] ^ bits[left, batch])
+            stay = different <= most[batch]
+            left, different = left[stay], different[stay]
+        for j in left[np.argsort(different, kind="stable")].tolist():
+            if component[i] != component[j] and similar(sets[i], sets[j]):
+                links.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents whose doc_id is in ``ids``."""
+    return stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents that are similar on their full sets."""
     pairs = stored(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
+    sets = _sets_of(docs, needed)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a long, b long"), "confirmed-links")
@@ -168,12 +197,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(links)
     bits = heads.select(F.col("doc_id").alias("a"), "bits")
     placed = members.select("band", "a").join(groups, F.col("a") == groups["node"], "left").select("band", "a", F.coalesce("component", "a").alias("component"))
-    open_ = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("band")
-    placed = stored(placed.join(open_, "band").join(bits, "a"), "open-members")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.component") != F.col("y.component"))
-    second = x.join(y, apart & _promising(F.col("x.bits"), F.col("y.bits"))).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
-    groups = components(links.union(_linked(second, docs)))
+    open_ = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
+    open_ = open_.filter("x != y").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
+    placed = stored(placed.join(open_, "band"), "open-members")
+    sets = _sets_of(docs, placed.select(F.col("a").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "a")
+    # Each part of a band meets itself and every other part once.
+    part = F.pmod(F.xxhash64("a"), "parts").cast("int")
+    meet = placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meet = meet.withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")})
+    blocks = meet.join(bits, "a").join(sets, "a").groupBy("band", "x", "y")
+    groups = components(links.union(blocks.applyInArrow(_join_components, "a long, b long")))
 
     labels = classes.join(groups, classes["class_id"] == groups["node"], "left").select("digest", F.coalesce("component", "class_id").alias("_component"))
     own = signed.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left")

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from feedviews.llm import near_dedup
 from feedviews.llm.components import components
 from feedviews.llm.near_dedup import near_duplicates, near_duplicates_of_documents
 from tests.llm.helpers import docs_frame
@@ -31,7 +34,9 @@ def brute(rows):
     return sorted((i, len(s), root(i), root(i) == i) for i, s in sets.items())
 
 
-def test_groups_of_edited_copies_as_a_plain_version(spark):
+@pytest.mark.parametrize("block", [512, 3])
+def test_groups_of_edited_copies_as_a_plain_version(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng = random.Random(8)
     vocabulary = [f"Word{i}," for i in range(500)]
     rows = []
