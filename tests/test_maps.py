@@ -11,9 +11,9 @@ T0 = dt.datetime(2026, 1, 1)
 
 def _sheets(spark):
     rows = [
-        (1, {"John": 12.5, "Alice": 5.5}, T0, 1),
-        (1, {"Jim": 16.5, "Alice": 4.0}, T0 + dt.timedelta(days=1), 2),
-        (2, {"John": 13.5, "Jim": 2.5}, T0, 3),
+        (1, {"lrn-04": 7.25, "lrn-11": 1.0, "lrn-20": 3.0}, T0, 1),
+        (1, {"lrn-11": 8.75}, T0 + dt.timedelta(days=1), 2),
+        (2, {"lrn-33": 0.5}, T0, 3),
         (3, None, T0, 4),
         (4, {}, T0, 5),
         (5, {"x": None, "y": 1.0}, T0, 6),
@@ -28,20 +28,19 @@ def _as_dict(rows, col):
 
 def test_sum(spark):
     got = _as_dict(sum_maps(_sheets(spark), ["id"], "m", "s").collect(), "s")
-    assert got == {1: {"John": 12.5, "Jim": 16.5, "Alice": 9.5}, 2: {"John": 13.5, "Jim": 2.5},
-                   3: {}, 4: {}, 5: {"x": None, "y": 1.0}}
+    assert got == {1: {"lrn-04": 7.25, "lrn-11": 9.75, "lrn-20": 3.0}, 2: {"lrn-33": 0.5}, 3: {}, 4: {}, 5: {"x": None, "y": 1.0}}
 
 
 def test_latest(spark):
     got = _as_dict(latest_maps(_sheets(spark), ["id"], "m", ["t", "k"], "l").collect(), "l")
-    assert got[1] == {"John": 12.5, "Jim": 16.5, "Alice": 4.0}
+    assert got[1] == {"lrn-04": 7.25, "lrn-11": 8.75, "lrn-20": 3.0}
     assert got[5] == {"x": None, "y": None}
     assert got[3] == {} and got[4] == {}
 
 
 def test_ordered_fold_is_incoming_minus_accumulated(spark):
     got = _as_dict(alternating_fold_maps(_sheets(spark), ["id"], "m", ["t", "k"], "t", "f").collect(), "f")
-    assert got[1] == {"John": 12.5, "Jim": 16.5, "Alice": -1.5}
+    assert got[1] == {"lrn-04": 7.25, "lrn-11": 7.75, "lrn-20": 3.0}
     assert got[5] == {"x": None, "y": 1.0}
     assert got[3] == {} and got[4] == {}
 
