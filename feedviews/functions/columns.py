@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # An amount is readable when, trimmed of spaces, it is an optional minus sign,
 # digits, and optionally a point with one or two digits.
-READABLE_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+READABLE_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # ISO-8601 instant: calendar date, 'T', time with optional seconds and fraction,
 # and 'Z' or a numeric offset.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 
