@@ -11,7 +11,8 @@ their Jaccard similarity reaches the threshold.
   components.
 * There a pair's signatures are compared batch by batch.  After each batch the pair is
   dropped if the posterior probability that it reaches the threshold is below ``MISS``.
-* Survivors are compared on their full sets.
+* Survivors are compared on their full sets, which are sent only to blocks where a
+  document has a survivor.
 """
 
 from __future__ import annotations
@@ -131,22 +132,42 @@ def fewest_matches(batches: int = BATCHES, percent: int = PERCENT, miss: float =
     return bounds
 
 
-def _join_components(block: pa.Table) -> pa.Table:
-    """The links that join components among the documents of one block, or between two blocks of one band."""
-    ids, part, component = (block.column(c).to_numpy() for c in ("a", "part", "component"))
-    bits = block.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), BATCHES)
-    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
-    across = len(np.unique(part)) > 1  # pairs within one part meet in that part's own block
+def _later_candidates(block: pa.Table, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the later rows of other components that its signature lets pass, the likeliest first.
+
+    A block holds one part of a band, or two parts whose inner pairs meet in the parts' own
+    blocks.  ``component`` may change between steps.
+    """
+    part = block.column("part").to_numpy()
+    across = block.column("x")[0] != block.column("y")[0]
+    bits = block.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(part), BATCHES)
     most = 64 * np.arange(1, BATCHES + 1) - fewest_matches()
-    component, links = component.copy(), []
-    for i in range(len(ids) - 1):
+    for i in range(len(part) - 1):
         left = i + 1 + np.flatnonzero((component[i + 1 :] != component[i]) & ((part[i + 1 :] != part[i]) | (not across)))
         different = np.zeros(len(left), np.int64)
         for batch in range(BATCHES):
             different += np.bitwise_count(bits[i, batch] ^ bits[left, batch])
             stay = different <= most[batch]
             left, different = left[stay], different[stay]
-        for j in left[np.argsort(different, kind="stable")].tolist():
+        if len(left):
+            yield i, left[np.argsort(different, kind="stable")]
+
+
+def _with_candidates(block: pa.Table) -> pa.Table:
+    """The documents of a block that have a candidate there; only their sets need to travel."""
+    keep = np.zeros(block.num_rows, bool)
+    for i, left in _later_candidates(block, block.column("component").to_numpy()):
+        keep[i] = keep[left] = True
+    return block.filter(pa.array(keep))
+
+
+def _join_components(block: pa.Table) -> pa.Table:
+    """The links that join components among the documents of one block."""
+    ids, component = block.column("a").to_numpy(), block.column("component").to_numpy().copy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
+    links = []
+    for i, left in _later_candidates(block, component):
+        for j in left.tolist():
             if component[i] != component[j] and similar(sets[i], sets[j]):
                 links.append((ids[i], ids[j]))
                 component[component == component[j]] = component[i]
@@ -199,14 +220,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = members.select("band", "a").join(groups, F.col("a") == groups["node"], "left").select("band", "a", F.coalesce("component", "a").alias("component"))
     open_ = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
     open_ = open_.filter("x != y").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
-    placed = stored(placed.join(open_, "band"), "open-members")
-    sets = _sets_of(docs, placed.select(F.col("a").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "a")
     # Each part of a band meets itself and every other part once.
     part = F.pmod(F.xxhash64("a"), "parts").cast("int")
-    meet = placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meet = placed.join(open_, "band").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     meet = meet.withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")})
-    blocks = meet.join(bits, "a").join(sets, "a").groupBy("band", "x", "y")
-    groups = components(links.union(blocks.applyInArrow(_join_components, "a long, b long")))
+    meet = meet.join(bits, "a").select("band", "x", "y", "a", "part", "component", "bits")
+    block = ["band", "x", "y"]
+    near = stored(meet.groupBy(*block).applyInArrow(_with_candidates, meet.schema), "open-members")
+    sets = _sets_of(docs, near.select(F.col("a").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "a")
+    found = near.join(sets, "a").groupBy(*block).applyInArrow(_join_components, "a long, b long")
+    groups = components(links.union(found))
 
     labels = classes.join(groups, classes["class_id"] == groups["node"], "left").select("digest", F.coalesce("component", "class_id").alias("_component"))
     own = signed.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left")
