@@ -180,11 +180,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents that are similar on their full sets."""
-    pairs = stored(pairs, "candidates")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _sets_of(docs, needed)
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents that are similar on their full ``sets (doc_id, shingles)``."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a long, b long"), "confirmed-links")
@@ -206,14 +203,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = known.join(classes.select(F.col("class_id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
 
     shared = heads.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    # Each band has a pivot of its own, so a group of copies has many.
-    turn = F.struct(F.xxhash64("a", "band").alias("turn"), F.col("a").alias("pivot"))
-    pivots = shared.groupBy("band").agg(F.min(turn)["pivot"].alias("pivot"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    # Each band orders the ids in a way of its own, so a group of copies has many pivots.
+    turn = F.min(F.col("a").bitwiseXOR(F.col("band")))
+    pivots = shared.groupBy("band").agg(turn.bitwiseXOR(F.col("band")).alias("pivot"), F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = stored(shared.join(pivots.drop("size"), "band"), "band-members")
     met = members.filter("a != pivot").groupBy("a", "pivot").agg(F.count(F.lit(1)).alias("bands"))
     best = F.slice(F.sort_array(F.collect_list(F.struct("bands", "pivot")), asc=False), 1, PIVOTS)  # at most one for each band
     first = met.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.pivot").alias("b"))
-    links = _linked(first, docs)
+    # Texts travel once: every later comparison is among these members.
+    sets = _sets_of(docs, members.select(F.col("a").alias("doc_id")).distinct())
+    links = _linked(first, sets)
 
     groups = components(links)
     bits = heads.select(F.col("doc_id").alias("a"), "bits")
@@ -227,8 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     meet = meet.join(bits, "a").select("band", "x", "y", "a", "part", "component", "bits")
     block = ["band", "x", "y"]
     near = stored(meet.groupBy(*block).applyInArrow(_with_candidates, meet.schema), "open-members")
-    sets = _sets_of(docs, near.select(F.col("a").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "a")
-    found = near.join(sets, "a").groupBy(*block).applyInArrow(_join_components, "a long, b long")
+    found = near.join(sets.withColumnRenamed("doc_id", "a"), "a").groupBy(*block).applyInArrow(_join_components, "a long, b long")
     groups = components(links.union(found))
 
     labels = classes.join(groups, classes["class_id"] == groups["node"], "left").select("digest", F.coalesce("component", "class_id").alias("_component"))
