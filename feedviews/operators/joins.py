@@ -4,11 +4,10 @@ A left equi-join shuffles both sides on the key.  When one parent key owns a
 large share of the child rows (one training owning a tenth of all sessions),
 the task that receives that key does a large share of the whole join, and
 Spark's adaptive skew handling cannot split the right side of a left outer
-join.  ``left_join`` therefore measures the child side first: keys holding at
-least ``hot_share`` of its rows (at most ``1 / hot_share`` keys, so the list is
-bounded) are joined separately with the child rows spread over salt buckets
-and the few matching parent rows replicated per bucket; all other keys take
-the ordinary shuffled join.  The union is exactly the plain left join.
+join.  ``left_join`` therefore measures the child side first: the child rows of keys
+holding at least ``hot_share`` of its rows (at most ``1 / hot_share`` keys, so the list
+is bounded) are spread over salt buckets, and the few matching parent rows are repeated
+for each bucket.  One join on key and bucket then gives exactly the plain left join.
 """
 
 from __future__ import annotations
@@ -79,25 +78,18 @@ def left_join(
         return left.join(right, cond, "left")
 
     hot_lit = [F.lit(h) for h in hot]
-    is_hot_left: Column = lk.isin(hot_lit)
-    cold = left.filter(lk.isNull() | ~is_hot_left).join(
-        right.filter(~rk.isin(hot_lit)), cond, "left"
-    )
     buckets = _salt_buckets(left)
-    hot_left = left.filter(is_hot_left).withColumn(
-        "_salt_l", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
-    # Spread the hot child rows round-robin over the buckets by their position in
-    # the scan; this reads no extra column and is stable when a task is retried.
-    hot_right = right.filter(rk.isin(hot_lit)).withColumn(
-        "_salt_r", F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    is_hot = F.coalesce(lk.isin(hot_lit), F.lit(False))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    # The bucket follows from the row's values, so a retried task sends each row to the same one.
+    values = [F.col(f"`{name}`") for name, kind in right.dtypes if "map<" not in kind]
+    bucket = F.when(rk.isin(hot_lit), F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")).otherwise(F.lit(0))
+    joined = left.withColumn("_salt_l", F.explode(copies)).join(
+        right.withColumn("_salt_r", bucket), cond & (F.col("_salt_l") == F.col("_salt_r")), "left"
     )
-    # Every hot key occurs on the right, so each hot parent row finds a match and
-    # the inner join equals the left join for these keys.
-    hot_part = hot_left.join(
-        hot_right, cond & (F.col("_salt_l") == F.col("_salt_r")), "inner"
-    ).drop("_salt_l", "_salt_r")
-    return cold.unionByName(hot_part)
+    # Every hot key occurs on the right, so a hot left row matches in some bucket; its
+    # copies in buckets without a match are not rows of the join.
+    return joined.filter(~is_hot | F.col("_salt_r").isNotNull()).drop("_salt_l", "_salt_r")
 
 
 def _composite_key(cols: list[str]) -> Column:

@@ -53,3 +53,21 @@ def test_composite_keys_with_hot_pairs(spark):
     got = left_join(left, right, ["lk1", "lk2"], ["rk1", "rk2"], hot_share=0.2)
     assert got.columns == plain.columns
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_hot_keys_on_two_levels_read_each_table_once(spark, tmp_path):
+    rows = {
+        "a": spark.range(50).selectExpr("cast(id as string) id"),
+        "b": spark.range(400).selectExpr("cast(id as string) id", "cast(if(id % 2 = 0, 7, id % 60) as string) a_id"),
+        "c": spark.range(900).selectExpr("cast(id as string) id", "cast(if(id % 3 = 0, 10, id % 500) as string) b_id"),
+    }
+    blocks = {}
+    for name, frame in rows.items():
+        frame.union(frame.limit(3)).write.parquet(str(tmp_path / name))
+        blocks[name] = spark.read.parquet(str(tmp_path / name))
+    nodes = (JoinNode("a", "id", "b", "a_id", (JoinNode("b", "id", "c", "b_id"),)),)
+    salted = join_tree(blocks, "a", nodes)
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3 and "_salt_r" in plan
+    assert "monotonically_increasing_id" not in plan
+    assert sorted(map(str, salted.collect())) == sorted(map(str, join_tree(blocks, "a", nodes, hot_share=None).collect()))
