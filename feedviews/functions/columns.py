@@ -17,6 +17,32 @@ ISO_INSTANT = (
 )
 
 
+def strict_json(text: Column, kind: str, corrupt: str | None = None) -> Column:
+    """Parse a text as one JSON value of type ``kind``, to be read with ``sole_value``.
+
+    ``from_json`` alone ignores whatever follows the first value and takes single quotes
+    and NaN.  Here the text stands inside an object, so anything after its value breaks
+    the object or makes the list ``v`` longer.  ``corrupt`` names a field that is filled
+    when part of the text does not fit ``kind``.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    schema = f"v array<{kind}>, fin string"
+    if corrupt:
+        schema += f", {corrupt} string"
+        options["columnNameOfCorruptRecord"] = corrupt
+    return F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"fin":"1"}')), schema, options)
+
+
+def is_sole_value(parsed: Column) -> Column:
+    """Whether ``strict_json`` found exactly one JSON value, null included."""
+    return F.coalesce((parsed["fin"] == "1") & (F.size(parsed["v"]) == 1), F.lit(False))
+
+
+def sole_value(parsed: Column) -> Column:
+    """The value that ``strict_json`` found, NULL if the text was not one value of its type."""
+    return F.when(is_sole_value(parsed), F.get(parsed["v"], F.lit(0)))
+
+
 def first_value_per_key(m: Column) -> Column:
     """Drop repeated keys of a map, keeping the first occurrence and key order.
 

@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedviews.functions.columns import first_value_per_key
+from feedviews.functions.columns import first_value_per_key, sole_value, strict_json
 from feedviews.functions.exact_json import has_risky_number, parse_envelope_exact
 
-# The fixed envelope schema; ``_corrupt`` receives lines the parser rejects.
-ENVELOPE_SCHEMA = (
-    "source string, autre string, value array<map<string,string>>, _corrupt string"
-)
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+# The fixed envelope type.
+ENVELOPE_SCHEMA = "struct<source: string, autre: string, value: array<map<string,string>>>"
 
 LINE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
 
@@ -32,23 +29,23 @@ def parse_envelopes(lines: DataFrame, exact: Column | None = None) -> DataFrame:
     """Adds is_envelope, source, autre and value (array of record maps).
 
     One pass: each line is checked once for bare numbers the JVM parser would
-    rewrite.  Those lines, and the rare lines ``from_json`` rejects (not JSON,
-    or a ``value`` that is not an array of objects), go to the exact
+    rewrite.  Those lines, and the rare lines the JVM parser rejects (not one JSON
+    object, or a ``value`` that is not an array of objects), go to the exact
     Arrow-batched parser; other lines reach it as NULL, which costs nothing to
-    ship.  All remaining lines are parsed by ``from_json``.  ``exact``
+    ship.  All remaining lines are parsed on the JVM.  ``exact``
     overrides which lines take the exact parser (``F.lit(False)`` for a feed
     known to quote its numbers skips the check).
     """
     choice = has_risky_number(F.col("line")) if exact is None else exact
     staged = lines.withColumn("_risky", choice)
-    staged = staged.withColumn("_s", F.when(~F.col("_risky"), F.from_json("line", ENVELOPE_SCHEMA, _CORRUPT)))
-    use_exact = F.col("_risky") | F.col("_s._corrupt").isNotNull()
-    staged = staged.withColumn("_exact", F.coalesce(use_exact, F.lit(False)))
+    staged = staged.withColumn("_s", F.when(~F.col("_risky"), strict_json(F.col("line"), ENVELOPE_SCHEMA, "_corrupt")))
+    fits = F.when(F.col("_s._corrupt").isNull(), sole_value(F.col("_s")))
+    staged = staged.withColumn("_s", fits).withColumn("_exact", F.col("_s").isNull())
     staged = staged.withColumn("_p", parse_envelope_exact(F.when(F.col("_exact"), F.col("line"))))
     exact_col = F.col("_exact")
     return staged.select(
         *lines.columns,
-        F.when(exact_col, F.col("_p.is_object")).otherwise(F.col("_s").isNotNull()).alias("is_envelope"),
+        F.when(exact_col, F.col("_p.is_object")).otherwise(F.lit(True)).alias("is_envelope"),
         F.when(exact_col, F.col("_p.source")).otherwise(F.col("_s.source")).alias("source"),
         F.when(exact_col, F.col("_p.autre")).otherwise(F.col("_s.autre")).alias("autre"),
         F.when(exact_col, F.col("_p.value")).otherwise(F.col("_s.value")).alias("value"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedviews.functions.columns import first_value_per_key
+from feedviews.functions.columns import first_value_per_key, is_sole_value, sole_value, strict_json
 from feedviews.functions.exact_json import has_risky_number, parse_record_exact
 
 # Flat record tags per canonical block.
@@ -38,8 +38,8 @@ def parse_flat_lines(lines: DataFrame, exact: Column | None = None, first_values
     # The parse is produced by a one-element explode: filters that later jobs
     # put on the parsed record cannot be pushed below it, so each line is
     # parsed once rather than once in the filter and again in the projection.
-    parsed = F.explode(F.array(F.from_json("line", "map<string,string>"))).alias("_m")
-    on_jvm = lines.filter(~choice).select(*lines.columns, parsed).select(
+    parsed = F.explode(F.array(strict_json(F.col("line"), "map<string,string>"))).alias("_m")
+    on_jvm = lines.filter(~choice).select(*lines.columns, parsed).withColumn("_m", sole_value(F.col("_m"))).select(
         *lines.columns,
         F.col("_m").isNotNull().alias("is_object"),
         (first_value_per_key(F.col("_m")) if first_values else F.col("_m")).alias("record"),
@@ -90,7 +90,7 @@ def quarantine_reason(parsed: DataFrame) -> Column:
     r = F.col("record")
     tag = r.getItem("endPoint")
     all_tags = [t for tags in FLAT_TAGS.values() for t in tags]
-    is_json = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<string>").isNotNull()
+    is_json = is_sole_value(strict_json(F.col("line"), "string"))
     id_value = None
     for block, tags in FLAT_TAGS.items():
         id_value = (F.when if id_value is None else id_value.when)(tag.isin(list(tags)), r.getItem(FLAT_ID[block]))
