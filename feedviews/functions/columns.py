@@ -75,7 +75,8 @@ def amount_value(text: Column, precision: int = 18) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The text read as an ISO-8601 instant, NULL when missing or unreadable."""
-    return F.when(F.coalesce(text.rlike(ISO_INSTANT), F.lit(False)), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"(T[0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00")  # the cast needs them
+    return F.when(F.coalesce(text.rlike(ISO_INSTANT), F.lit(False)), with_seconds.try_cast("timestamp"))
 
 
 def sorted_map_json(m: Column) -> Column:

@@ -105,14 +105,21 @@ def snapshot_rows(store: RunStore) -> DataFrame:
     return store.read_all("blocks", "block", BLOCK_SNAPSHOT_SCHEMA)
 
 
+def _shown(blocks: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The blocks without their delivery columns: joins hash a row's values to spread hot
+    keys, so columns that no draft shows would otherwise be read for nothing."""
+    unused = ["block", "endPoint", *POSITION, "received_at", "source", "updatedAt"]
+    return {name: rows.drop(*unused) for name, rows in blocks.items()}
+
+
 def learning_draft(blocks: dict[str, DataFrame]) -> DataFrame:
     """Trainings left-joined to sessions, then to prices, under business names."""
-    return project_paths(join_tree(blocks, "training", LEARNING_TREE), LEARNING_MAPPING)
+    return project_paths(join_tree(_shown(blocks), "training", LEARNING_TREE), LEARNING_MAPPING)
 
 
 def session_catalog_draft(blocks: dict[str, DataFrame]) -> DataFrame:
     """Sessions left-joined to their training, then to their prices."""
-    return project_paths(join_tree(blocks, "session", SESSION_CATALOG_TREE), LEARNING_MAPPING)
+    return project_paths(join_tree(_shown(blocks), "session", SESSION_CATALOG_TREE), LEARNING_MAPPING)
 
 
 def write_draft(store: RunStore, draft: DataFrame, name: str) -> DataFrame:

@@ -10,3 +10,9 @@ def test_a_final_line_break_is_not_part_of_a_value(spark):
     df = spark.createDataFrame(rows, "amount string, at string")
     got = df.select(is_readable_amount(F.col("amount")), iso_instant(F.col("at")).isNotNull()).collect()
     assert [tuple(r) for r in got] == [(True, True), (True, True), (False, False), (False, False)]
+
+
+def test_instants_may_leave_out_seconds(spark):
+    rows = [("2026-01-02T03:04Z", "2026-01-02T03:04:00Z"), ("2026-01-02T03:04+01:00", "2026-01-02T02:04:00Z"), ("2026-01-02T03:04-02:00", "2026-01-02T05:04:00Z")]
+    df = spark.createDataFrame(rows, "short string, full string")
+    assert df.filter(iso_instant(F.col("short")) == iso_instant(F.col("full"))).count() == 3
