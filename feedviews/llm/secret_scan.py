@@ -5,6 +5,8 @@ hexadecimal strings.  Beyond these, long strings of one character class count as
 if they look random: a window slides over the string, its character counts are updated by
 the character that enters and the one that leaves, and the Shannon entropy of the counts
 must reach the class's bound in some window.  Strings on the allow-list are passed over.
+Keys of digits and letters of one case draw on fewer characters than base64 and reach
+less entropy, so they have a bound of their own, and are also found behind a prefix.
 """
 
 from __future__ import annotations
@@ -28,17 +30,27 @@ MIN_VALUE = 12
 
 #: Characters in a window, and so the least length of a candidate string.
 WINDOW = 20
+_BASE64 = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 #: Character classes: the strings to look at, and the least entropy in bits a character.
 CLASSES = {
     "random_hex": (rf"(?<![0-9A-Fa-f])[0-9A-Fa-f]{{{WINDOW},}}+", 3.0),
-    "random_base64": (rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+", 3.9),
+    "random_base64": (_BASE64, 3.9),
+    "random_one_case": (_BASE64, 3.5),
 }
+#: The parts between separators by which a string of the last class is judged: digits and letters
+#: of one case, not all hexadecimal, with a number amid letters (words often have one at an end).
+ONE_CASE = "|".join(
+    rf"(?<![A-Za-z0-9])(?=[{a}-{z}0-9]*[{g}-{z}])(?=[{a}-{z}0-9]*[{a}-{z}][0-9]+[{a}-{z}])[{a}-{z}0-9]{{{WINDOW},}}+(?![A-Za-z0-9])"
+    for a, g, z in ("agz", "AGZ")
+)
+#: Paths and identifiers in lower case; they are passed over unless a part looks random by itself.
+PATHS = r"^[a-z0-9]+([/_=-]+[a-z0-9]+)+/?$"
 #: Strings that are no secrets although they may look random.
 ALLOWED = (
     r"^[A-Za-z]+$",  # words run together
     r"^[0-9]+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
-    r"^[a-z0-9]+([/_=-]+[a-z0-9]+)+/?$",  # paths and identifiers in lower case
+    PATHS,
     r"(?i)example|placeholder|changeme",
 )
 
@@ -107,16 +119,20 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     spans = {f"secrets_{kind}": _found(text, F.col(f"_{kind}"), pattern, keep(kind)) for kind, pattern in kinds.items()}
     found = matched.withColumns(spans).drop(*(f"_{kind}" for kind in kinds))
 
-    def random(bound: float):
+    def random(kind: str, bound: float):
+        by_part = kind == "random_one_case"
+
         def test(span: Column) -> Column:
             listed = F.lit(False)
             for pattern in allowed:
-                listed = listed | span["value"].rlike(pattern)
-            return F.when(listed, F.lit(False)).otherwise(highest_entropy(span["value"]) >= bound)
+                if not (by_part and pattern == PATHS):
+                    listed = listed | span["value"].rlike(pattern)
+            parts = F.regexp_extract_all(span["value"], F.lit(ONE_CASE), F.lit(0)) if by_part else F.array(span["value"])
+            return F.when(listed, F.lit(False)).otherwise(F.exists(parts, lambda part: highest_entropy(part) >= bound))
 
         return test
 
-    return found.withColumns({f"secrets_{kind}": F.filter(f"secrets_{kind}", random(bound)) for kind, (_, bound) in CLASSES.items()})
+    return found.withColumns({f"secrets_{kind}": F.filter(f"secrets_{kind}", random(kind, bound)) for kind, (_, bound) in CLASSES.items()})
 
 
 def _in_order(kinds: list[str]) -> Column:
