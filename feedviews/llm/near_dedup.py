@@ -38,7 +38,8 @@ BANDS, ROWS = 56, 7
 #: One bit of each min-hash is kept for comparing; a batch is 64 of them.
 BATCHES = BANDS * ROWS // 64
 #: The posterior probability of similarity below which a pair is dropped.
-MISS = 1e-3
+#: Of pairs at the threshold this drops fewer than the bands miss.
+MISS = 1e-5
 #: Pivots that each document is compared with before pairs are looked at.
 PIVOTS = 3
 #: Documents of one band are compared in blocks of about this many.

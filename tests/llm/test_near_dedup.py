@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from feedviews.llm import near_dedup
 from feedviews.llm.components import components
-from feedviews.llm.near_dedup import near_duplicates, near_duplicates_of_documents
+from feedviews.llm.near_dedup import BATCHES, fewest_matches, near_duplicates, near_duplicates_of_documents
 from tests.llm.helpers import docs_frame
 
 
@@ -52,6 +53,12 @@ def test_groups_of_edited_copies_as_a_plain_version(spark, monkeypatch, block):
     assert got == brute(rows)
 
 
+def test_pruning_hardly_drops_pairs_at_the_threshold():
+    equal = np.random.default_rng(9).binomial(64, (1 + 0.75) / 2, (1_000_000, BATCHES)).cumsum(axis=1)
+    dropped = (equal < fewest_matches()).any(axis=1)
+    assert dropped.mean() < 3e-4  # what the bands miss
+
+
 def test_documents_table(spark, data_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()]
     assert sorted(map(tuple, near_duplicates_of_documents(spark, f"{data_dir}/sf0.01").collect())) == brute(rows)
