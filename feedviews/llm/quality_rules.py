@@ -26,7 +26,8 @@ MAX_REPEATED = 30
 RUN = 8
 #: The share of a group's documents that the estimates rest on.
 CORE = 0.75
-#: Groups with fewer documents are judged together; if all of these are fewer, they stay.
+#: Groups with fewer documents are judged together; if all of these are fewer, the estimates
+#: over all documents serve them.  Tables with fewer documents in all stay.
 MIN_GROUP = 200
 #: Rounds of choosing the closest documents and estimating anew.
 STEPS = 4
@@ -129,7 +130,7 @@ def _invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def judge(counts: DataFrame) -> DataFrame:
     """Add base_failed, distance and kept to rows of ``text_counts``.
 
-    ``distance`` is null where a plain rule failed or the group is too small to judge.
+    ``distance`` is null where a plain rule failed or the whole table is too small to judge.
     Null languages and sources form groups like any other value.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
@@ -140,6 +141,8 @@ def judge(counts: DataFrame) -> DataFrame:
     rows = counts.withColumn("_own", group).join(large, "_own", "left").withColumn("_group", F.coalesce("_group", F.lit("others")))
     rows = stored(rows.drop("_own"), "grouped-counts")
     judged = rows.filter("NOT base_failed").select("_group", *TRAITS)
+    if 0 < judged.filter("_group = 'others'").count() < MIN_GROUP:  # too few to estimate from
+        judged = judged.filter("_group != 'others'").union(judged.withColumn("_group", F.lit("others")))
 
     quartiles = [F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(t) for t in TRAITS]
     spread = [F.pow((F.col(t)[2] - F.col(t)[0]) / 1.349, 2) + LEAST_VARIANCE for t in TRAITS]

@@ -52,3 +52,15 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert sum(kept[i] for i in range(1200) if i % 10) >= 1075
     assert kept[5001] and not kept[5000]
     assert judge(text_counts(docs_frame(spark, []))).count() == 0
+
+
+def test_few_texts_of_other_languages_are_judged_by_all(spark):
+    rng = random.Random(5)
+
+    def text(mark=""):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) + mark for _ in range(rng.randint(40, 200))) + "."
+
+    rows = [(i, text(), "en", "web", 0) for i in range(400)] + [(500, text("$$"), "xx", "web", 0), (501, text(), "yy", "web", 0)]
+    found = {r.doc_id: r for r in judge(text_counts(spark.createDataFrame(rows, DOCS))).collect()}
+    assert len(found) == len(rows) and all(r.distance is not None for r in found.values() if not r.base_failed)
+    assert not found[500].kept and found[501].kept
