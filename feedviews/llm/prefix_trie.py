@@ -57,6 +57,8 @@ class NodeTable:
         self.seed = 0
         while len(np.unique(self._keys(nodes))) < len(nodes):  # two digests share a key: take other keys
             self.seed += 1
+            if self.seed > 8:
+                raise ValueError("a digest occurs twice")
         self.hash = PerfectHash(self._keys(nodes))
         self.slot = self.hash(self._keys(nodes))
         self.nodes = np.empty_like(nodes)
@@ -159,7 +161,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     rows = turns.filter("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"), "turn", F.unhex(F.substring(said, 1, 32)).alias("turn_digest"), F.length(text).cast("long").alias("n_chars")
     )
-    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "turn_digest")
+    # Dealt by a hash of the id: a union of tables that are each dealt by the id itself is not dealt
+    # again by it, although the optimizer may deal its parts differently at run time.
+    rows = rows.repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "turn_digest")
     prefixes = rows.select("conv_id", "turn_digest", "n_chars").mapInArrow(_chain, "node binary, parent binary, depth long, conv_id long, n_chars long")
     prefixes = stored(prefixes, "prefixes")
     members = prefixes.filter("depth = 1").select("conv_id")
