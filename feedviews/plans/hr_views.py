@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedviews.operators.joins import left_join, prefixed, qualified
 from feedviews.operators.projection import split_path
+from feedviews.operators.validity import FOREVER, changes
 from feedviews.plans.learning import feed_path, open_run
 from feedviews.sources import hr
 from feedviews.sources.snapshots import RunStore
@@ -182,6 +183,62 @@ def hr_person_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def status_headcount(held: DataFrame) -> DataFrame:
+    """Persons per job status after every day on which somebody gains or loses it.
+
+    ``held (igg, value, valid_from, valid_to)`` are job statuses with their spans; a
+    valid_to of NULL never comes.  A status that starts anew without a gap does not count
+    as lost.  Days without a change have no row.
+    """
+    spans = held.withColumn("valid_to", F.coalesce("valid_to", F.lit(FOREVER).cast("date")))
+    per_day = changes(spans, ["igg", "value"]).groupBy(F.col("value").alias("job_status"), "day").agg(
+        F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost")
+    )
+    until = Window.partitionBy("job_status").orderBy("day")
+    return per_day.withColumn("headcount", F.sum(F.col("gained") - F.col("lost")).over(until))
+
+
+def hr_status_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many persons hold each job status over time."""
+    return status_headcount(hr_history_intervals(spark, tables_dir).filter(F.col("block") == "JOBSTATUS"))
+
+
+def person_documents(rows: DataFrame) -> DataFrame:
+    """One nested document per person that has an identification, from INIT rows of all blocks.
+
+    Lists hold distinct rows in code-point order of their fields, and are empty where a
+    person has none.  A branch is a list of its own, so branches do not multiply, and all
+    are gathered in one shuffle by person.  Equal rows are dropped before it.
+    """
+
+    def listed(block: str, *fields: str) -> Column:
+        row = F.struct(*fields) if len(fields) > 1 else F.col(fields[0])
+        return F.sort_array(F.collect_set(F.when(F.col("block") == block, row)))
+
+    persons = rows.groupBy("igg").agg(
+        listed("IDENTIFICATION", "name", "birthDate").alias("identities"),
+        listed("JOBSTATUS", "jobStatus", "startDate").alias("statuses"),
+        listed("NATIONALITY", "country").alias("nationalities"),
+        listed("CONTRACT", "homeHost", "startDate").alias("contracts"),
+        listed("JOB", "homeHost", "jobTitle").alias("jobs"),
+        listed("DEGREE", "degreeCode", "startDate").alias("degrees"),
+        listed("DEGREELEVEL", "degreeCode", "level").alias("_levels"),
+    )
+
+    def with_levels(degree: Column) -> Column:
+        own = F.filter("_levels", lambda level: level["degreeCode"] == degree["degreeCode"])
+        levels = F.transform(own, lambda level: level["level"])
+        return F.struct(degree["degreeCode"].alias("degreeCode"), degree["startDate"].alias("startDate"), levels.alias("levels"))
+
+    return persons.filter(F.size("identities") > 0).withColumn("degrees", F.transform("degrees", with_levels)).drop("_levels")
+
+
+def employee_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's complete current HR file as one nested document."""
+    rows = accepted_rows(hr_snapshot(spark, tables_dir))
+    return person_documents(rows.filter(F.col("tag") == "INIT"))
+
+
 def hr_init_vs_hist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads present under only one of INIT and HIST, per person and block."""
     rows = accepted_rows(hr_snapshot(spark, tables_dir)).filter(F.col("tag").isin(list(hr.HR_TAGS)))
@@ -392,3 +449,40 @@ SELECT l.file_name, count(*) AS lines, count(l.block) AS accepted, sum(CAST(l.ba
   coalesce((SELECT map_from_entries(list({{'key': pb.block, 'value': pb.c}})) FROM per_block pb
    WHERE pb.file_name = l.file_name), MAP {{}}) AS per_block
 FROM per_line l GROUP BY l.file_name"""
+
+HR_STATUS_HEADCOUNT_SQL = f"""WITH held AS (
+  SELECT igg, value, valid_from, valid_to FROM ({HR_HISTORY_INTERVALS_SQL}) WHERE block = 'JOBSTATUS'
+),
+days AS (SELECT value, valid_from AS day FROM held UNION SELECT value, valid_to FROM held WHERE valid_to IS NOT NULL),
+counts AS (
+  SELECT value AS job_status, day,
+    (SELECT count(DISTINCT igg) FROM held h WHERE h.value = d.value AND valid_from <= day AND (valid_to IS NULL OR valid_to > day)) AS headcount,
+    (SELECT count(DISTINCT igg) FROM held h WHERE h.value = d.value AND valid_from = day
+       AND NOT EXISTS (FROM held b WHERE b.igg = h.igg AND b.value = h.value AND b.valid_to = day)) AS gained,
+    (SELECT count(DISTINCT igg) FROM held h WHERE h.value = d.value AND valid_to = day
+       AND NOT EXISTS (FROM held b WHERE b.igg = h.igg AND b.value = h.value AND b.valid_from = day)) AS lost
+  FROM days d
+)
+SELECT job_status, day, gained, lost, headcount FROM counts WHERE gained + lost > 0"""
+
+EMPLOYEE_DOCUMENTS_SQL = f"""WITH {_HR_TOKENS},
+persons AS (SELECT DISTINCT igg FROM hr_init WHERE block = 'IDENTIFICATION'),
+lists AS (
+  SELECT igg,
+    list(DISTINCT {{'name': name, 'birthDate': birthDate}}) FILTER (block = 'IDENTIFICATION') AS identities,
+    list(DISTINCT {{'jobStatus': jobStatus, 'startDate': startDate}}) FILTER (block = 'JOBSTATUS') AS statuses,
+    list(DISTINCT country) FILTER (block = 'NATIONALITY') AS nationalities,
+    list(DISTINCT {{'homeHost': homeHost, 'startDate': startDate}}) FILTER (block = 'CONTRACT') AS contracts,
+    list(DISTINCT {{'homeHost': homeHost, 'jobTitle': jobTitle}}) FILTER (block = 'JOB') AS jobs
+  FROM hr_init GROUP BY igg
+),
+degrees AS (
+  SELECT d.igg, list({{'degreeCode': d.degreeCode, 'startDate': d.startDate, 'levels': coalesce((
+      SELECT list_sort(list(DISTINCT l.level)) FROM hr_init l
+      WHERE l.block = 'DEGREELEVEL' AND l.igg = d.igg AND l.degreeCode = d.degreeCode), [])}}) AS degrees
+  FROM hr_init d WHERE d.block = 'DEGREE' GROUP BY d.igg
+)
+SELECT igg, identities.list_sort() AS identities, coalesce(statuses.list_sort(), []) AS statuses,
+  coalesce(nationalities.list_sort(), []) AS nationalities, coalesce(contracts.list_sort(), []) AS contracts,
+  coalesce(jobs.list_sort(), []) AS jobs, coalesce(degrees.list_sort(), []) AS degrees
+FROM persons JOIN lists USING (igg) LEFT JOIN degrees USING (igg)"""

@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -35,6 +36,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

@@ -28,6 +28,8 @@ PAIRS = [
     (hr_views.qualification_view, hr_views.QUALIFICATION_VIEW_SQL),
     (hr_views.employee_assembly, hr_views.EMPLOYEE_ASSEMBLY_SQL),
     (hr_views.person_nationality_contract_tree, hr_views.PERSON_NATIONALITY_CONTRACT_TREE_SQL),
+    (hr_views.hr_status_headcount, hr_views.HR_STATUS_HEADCOUNT_SQL),
+    (hr_views.employee_documents, hr_views.EMPLOYEE_DOCUMENTS_SQL),
     (scores.score_map_totals, scores.SCORE_MAP_TOTALS_SQL),
     (scores.score_map_latest, scores.SCORE_MAP_LATEST_SQL),
     (scores.score_map_ordered_fold, scores.SCORE_MAP_ORDERED_FOLD_SQL),
