@@ -8,9 +8,10 @@ their Jaccard similarity reaches the threshold.
 * Large groups of copies are not written out pair by pair: each document is first compared
   with a few pivots of its bands.  Documents of one band that this leaves in different
   components then meet in blocks of bounded size, which return only the links that join
-  components.
-* There a pair's signatures are compared batch by batch.  After each batch the pair is
-  dropped if the posterior probability that it reaches the threshold is below ``MISS``.
+  components.  Members of a band's largest component go only to where the others are.
+* Whichever way two documents meet, their signatures are compared batch by batch.  After each
+  batch the pair is dropped if the posterior probability that it reaches the threshold is
+  below ``MISS``.
 * Survivors are compared on their full sets, which are sent only to blocks where a
   document has a survivor.
 """
@@ -23,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedviews.llm.components import components
@@ -133,6 +134,15 @@ def fewest_matches(batches: int = BATCHES, percent: int = PERCENT, miss: float =
     return bounds
 
 
+def _may_be_similar(x: Column, y: Column) -> Column:
+    """Whether two signatures get through all batches; as ``_later_candidates``, for pairs in a table."""
+    different, stays = F.lit(0), F.lit(True)
+    for batch, fewest in enumerate(fewest_matches()):
+        different = different + F.bit_count(x[batch].bitwiseXOR(y[batch]))
+        stays = stays & (different <= 64 * (batch + 1) - fewest)
+    return stays
+
+
 def _later_candidates(block: pa.Table, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each row with the later rows of other components that its signature lets pass, the likeliest first.
 
@@ -210,21 +220,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(shared.join(pivots.drop("size"), "band"), "band-members")
     met = members.filter("a != pivot").groupBy("a", "pivot").agg(F.count(F.lit(1)).alias("bands"))
     best = F.slice(F.sort_array(F.collect_list(F.struct("bands", "pivot")), asc=False), 1, PIVOTS)  # at most one for each band
-    first = met.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.pivot").alias("b"))
+    bits = heads.select(F.col("doc_id").alias("a"), "bits")
+    first = met.groupBy("a").agg(best.alias("best")).join(bits, "a").select("a", "bits", F.explode("best.pivot").alias("b"))
+    first = first.join(bits.withColumnsRenamed({"a": "b", "bits": "_bits"}), "b").filter(_may_be_similar(F.col("bits"), F.col("_bits")))
+    first = stored(first.select("a", "b"), "pivot-pairs")
     # Texts travel once: every later comparison is among these members.
     sets = _sets_of(docs, members.select(F.col("a").alias("doc_id")).distinct())
     links = _linked(first, sets)
 
     groups = components(links)
-    bits = heads.select(F.col("doc_id").alias("a"), "bits")
     placed = members.select("band", "a").join(groups, F.col("a") == groups["node"], "left").select("band", "a", F.coalesce("component", "a").alias("component"))
-    open_ = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
-    open_ = open_.filter("x != y").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
-    # Each part of a band meets itself and every other part once.
-    part = F.pmod(F.xxhash64("a"), "parts").cast("int")
-    meet = placed.join(open_, "band").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    meet = meet.withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")})
-    meet = meet.join(bits, "a").select("band", "x", "y", "a", "part", "component", "bits")
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    open_ = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("_groups")).filter("_groups > 1")
+    small = F.col("size") <= BLOCK
+
+    def parts(size: Column) -> Column:
+        return F.ceil(size / BLOCK).cast("int")
+
+    open_ = open_.select(
+        "band",
+        F.when(~small, F.col("top.component")).alias("top"),  # its members need not meet each other
+        F.when(small, 1).otherwise(parts(F.col("size") - F.col("top.n"))).alias("outer"),
+        F.when(small, 0).otherwise(parts(F.col("top.n"))).alias("inner"),
+    )
+    # Outer parts meet themselves and every other part once, the parts of the largest component only outer ones.
+    on_top = F.col("component").eqNullSafe(F.col("top"))
+    turn = F.xxhash64("a")
+    part = F.when(on_top, F.col("outer") + F.pmod(turn, F.greatest("inner", F.lit(1)))).otherwise(F.pmod(turn, "outer")).cast("int")
+    partners = F.when(on_top, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    meet = placed.join(open_, "band").join(bits, "a").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    meet = meet.select("band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "a", "part", "component", "bits")
     block = ["band", "x", "y"]
     near = stored(meet.groupBy(*block).applyInArrow(_with_candidates, meet.schema), "open-members")
     found = near.join(sets.withColumnRenamed("doc_id", "a"), "a").groupBy(*block).applyInArrow(_join_components, "a long, b long")

@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, step: int = STEP) -> DataF
         raise ValueError("the capacity must be a multiple of the step")
     size = F.ceil(F.col("length") / step).cast("long")
     # The stored part number keeps ranks the same when a task runs again.
-    pieces = stored(pieces.withColumns({"_size": size, "_part": F.spark_partition_id()}), "pieces")
+    pieces = stored(pieces.withColumns({"_size": size, "_part": F.spark_partition_id(), "_piece": F.monotonically_increasing_id()}), "pieces")
     counts = stored(pieces.groupBy("_size", "_part").agg(F.count(F.lit(1)).alias("_count")), "piece-counts")
     histogram = sorted((r["_size"], r["n"]) for r in counts.groupBy("_size").agg(F.sum("_count").alias("n")).collect())
     sizes, demand = np.array(histogram, np.int64).reshape(-1, 2).T
@@ -93,8 +93,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, step: int = STEP) -> DataF
     first = counts.select("_size", "_part", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_first"))
     order = ["doc_id", "start", "ids_crc32"]
     within = Window.partitionBy("_size", "_part").orderBy(*order)
-    ranked = pieces.withColumn("_rank", F.row_number().over(within) - 1).join(first, ["_size", "_part"])
-    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_first")).drop("_part", "_first")
+    # Pieces are placed without their further columns, so token ids are dealt out once, at the end.
+    ranked = pieces.select("_piece", "_size", "_part", "length", *order).withColumn("_rank", F.row_number().over(within) - 1)
+    ranked = ranked.join(first, ["_size", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_first")).drop("_part", "_first")
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,11 +104,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, step: int = STEP) -> DataF
 
     schema = StructType([*ranked.schema, StructField("sequence_id", LongType())])
     beside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranked.mapInArrow(place, schema)
-        .withColumn("offset", F.sum("length").over(beside) - F.col("length"))
-        .drop("_size", "_rank")
-    )
+    placed = ranked.mapInArrow(place, schema).withColumn("offset", F.sum("length").over(beside) - F.col("length"))
+    return pieces.drop("_size", "_part").join(placed.select("_piece", "sequence_id", "offset"), "_piece").drop("_piece")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
