@@ -69,7 +69,8 @@ def _first_of(rows: DataFrame, key: list[str], place: Column) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The numbers (from 0) of the lines to delete from each text that has any.
 
-    Copies are ordered by doc_id, then by line; the first one stays.
+    Copies are ordered by doc_id, then by line; the first one stays, also where a later
+    one overlaps it.
     """
     place = F.struct(*_DOC, "at")
     lines = stored(_lines(docs, min_words), "lines")
@@ -87,7 +88,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         named = here.join(head, [*_DOC, "at"]).withColumn("_tail", F.col("at") + F.col("size") - block).join(tail, [*_DOC, "_tail"])
         named = stored(named, "named-runs")
         key = ["size", "head", "tail"]
-        later.append(named.join(_first_of(named, key, place), key).filter(place != F.col("first")).select(*_DOC, "at", "size"))
+        copies = named.join(_first_of(named, key, place), key).filter(place != F.col("first"))
+        # A copy may overlap the first one, as in a line said many times over; what they share stays.
+        same_text = (F.col("first._doc") == F.col("_doc")) & (F.col("first._text") == F.col("_text"))
+        begin = F.when(same_text, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
+        later.append(copies.select(*_DOC, begin.alias("at"), (F.col("at") + F.col("size")).alias("end")))
         if 2 * block <= longest:
             next_ = ranks.select(*_DOC, (F.col("at") - block).alias("at"), F.col("rank").alias("follows"))
             pairs = stored(ranks.join(next_, [*_DOC, "at"]), "rank-pairs")
@@ -99,7 +104,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     spans = later[0]
     for more in later[1:]:
         spans = spans.union(more)
-    deleted = spans.select(*_DOC, F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("at")).distinct()
+    deleted = spans.select(*_DOC, F.explode(F.sequence("at", F.col("end") - 1)).alias("at")).distinct()
     numbers = lines.select(*_DOC, "at", "number").join(deleted, [*_DOC, "at"])
     return numbers.groupBy(*_DOC).agg(F.sort_array(F.collect_list("number")).alias("deleted_lines"))
 
@@ -112,8 +117,13 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     both doc_id and text are treated alike, as one text.
     """
     marked = _keyed(docs).join(repeated_lines(docs, min_words), _DOC, "left")
-    rest = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("deleted_lines", number))
-    text = F.when(F.col("deleted_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+
+    def without(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("deleted_lines"))
+        return F.array_join(F.transform(left, lambda number: lines[number]), "\n")
+
+    rest = F.transform(F.array(F.split("text", "\n")), without)[0]  # the one-element array binds the lines
+    text = F.when(F.col("deleted_lines").isNull(), F.col("text")).otherwise(rest)
     deleted = F.coalesce("deleted_lines", F.array().cast("array<int>"))
     return marked.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), deleted.alias("deleted_lines"))
 

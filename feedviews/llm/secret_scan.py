@@ -54,34 +54,58 @@ ALLOWED = (
     r"(?i)example|placeholder|changeme",
 )
 
-_SPANS = "array<struct<start:int,end:int,value:string>>"
 _BLANK = "<SECRET>"
 
 
+def _running(items: Column, zero: Column, step) -> Column:
+    """The state after each item of a fold that starts at ``zero``.
+
+    An array that grows by one is copied each time, so the items are folded in about
+    sqrt(n) chunks of sqrt(n): first for the state at which each chunk begins, then within.
+    """
+
+    def states(begin: Column, part: Column) -> Column:
+        grown = F.aggregate(part, F.array(begin), lambda found, item: F.concat(found, F.array(step(F.element_at(found, -1), item))))
+        return F.slice(grown, F.lit(2), F.size(part))
+
+    def in_chunks(parts: Column) -> Column:
+        begins = F.aggregate(parts, F.array(zero), lambda found, part: F.concat(found, F.array(F.aggregate(part, F.element_at(found, -1), step))))
+        return F.flatten(F.zip_with(parts, F.slice(begins, F.lit(1), F.size(parts)), lambda part, begin: states(begin, part)))
+
+    def cut(items: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(items) - 1, width), lambda i: F.slice(items, i + 1, width))
+
+    return _bound(_bound(items, cut), in_chunks)
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _found(text: Column, matches: Column, pattern: str, keep) -> Column:
     """Start, end and value of each match that ``keep`` accepts.
 
     Splitting at the same pattern gives the texts between matches; lengths add up to positions.
     """
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+    pairs = F.zip_with(gaps, matches, lambda gap, value: F.struct((F.length(gap) + F.length(value)).alias("length"), value.alias("value")))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        spans = F.when(keep(pair["value"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def spans(pairs: Column) -> Column:
+        ends = _running(pairs, F.lit(0), lambda at, pair: at + pair["length"])
+        return F.zip_with(pairs, ends, lambda pair, end: F.struct((end - F.length(pair["value"])).alias("start"), end.alias("end"), pair["value"].alias("value")))
 
-    pairs = F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    empty = F.array().cast(_SPANS)
-    begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(matches) == 0, empty).otherwise(F.aggregate(pairs, begin, add, lambda state: state["spans"]))
+    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(F.size(matches) == 0, empty).otherwise(F.filter(_bound(pairs, spans), lambda span: keep(span["value"])))
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """The greatest Shannon entropy, in bits a character, of any window of an ASCII string."""
     weigh = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    # Characters go by their place among the string's different ones, so there are few counts.
+    letters = F.split(value, "")
+    codes = _bound(letters, lambda letters: _bound(F.array_distinct(letters), lambda known: F.transform(letters, lambda c: F.array_position(known, c).cast("int") - 1)))
 
     def slide(codes: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
@@ -94,10 +118,10 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
             entropy = F.when(i >= window - 1, math.log2(window) - total / window).otherwise(F.lit(0.0))
             return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
 
-        begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        begin = F.struct(F.array_repeat(F.lit(0), F.array_max(codes) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), begin, step, lambda state: state["best"])
 
-    return F.transform(F.array(codes), slide)[0]  # the one-element array binds the codes, so they are made once
+    return _bound(codes, slide)
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -156,16 +180,23 @@ def blank_secrets(docs: DataFrame) -> DataFrame:
     kinds = [*PATTERNS, *CLASSES]
     text = F.col("text")
 
-    def cut(state: Column, span: Column) -> Column:
-        # A span that begins before the last one's end only moves that end.
-        apart = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(_BLANK))
-        inside = span["start"] < state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(inside, state["out"]).otherwise(apart).alias("out"))
+    def blanked(spans: Column, letters: Column) -> Column:
+        # Four bytes a character, so a piece is found without going through the text before it.
+        def piece(begin: Column, end: Column) -> Column:
+            return F.decode(F.substring(letters, 4 * begin + 1, 4 * (end - begin)), "UTF-32")
+
+        def joined(reached: Column) -> Column:
+            before = F.concat(F.array(F.lit(0)), reached)
+            gaps = F.transform(spans, lambda span, i: F.struct(before[i].alias("begin"), span["start"].alias("end")))
+            # A span that begins before an earlier one's end gets no mark of its own.
+            kept = F.transform(F.filter(gaps, lambda gap: gap["end"] >= gap["begin"]), lambda gap: piece(gap["begin"], gap["end"]))
+            last = F.element_at(reached, -1)
+            return F.concat(F.array_join(kept, _BLANK), F.lit(_BLANK), piece(last, F.length(letters) / 4))
+
+        return _bound(_running(spans, F.lit(0), lambda at, span: F.greatest(at, span["end"])), joined)
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    blanked = F.aggregate("_spans", begin, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    clean = found.withColumn("_spans", _in_order(kinds)).withColumn("text", F.when(F.size("_spans") > 0, blanked).otherwise(text))
-    return clean.select(docs.columns)
+    clean = _bound(_in_order(kinds), lambda spans: F.when(F.size(spans) > 0, _bound(F.encode(text, "UTF-32"), lambda letters: blanked(spans, letters))).otherwise(text))
+    return found.withColumn("text", clean).select(docs.columns)
 
 
 def scanned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

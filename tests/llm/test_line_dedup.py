@@ -10,16 +10,16 @@ def brute(rows, min_words):
     for i, text in sorted(set(rows), key=lambda r: r[0]):
         lines = [(n, line) for n, line in enumerate((text or "").split("\n")) if line.split()]
         sequences.append((i, lines))
-    seen, deleted = set(), {i: set() for i, _ in rows}
+    seen, deleted = {}, {i: set() for i, _ in rows}
     for i, lines in sequences:
         for at in range(len(lines)):
             for size in range(1, len(lines) - at + 1):
                 run = lines[at : at + size]
                 content = tuple(line for _, line in run)
                 if sum(len(line.split()) for line in content) >= min_words:
-                    if content in seen:
-                        deleted[i] |= {n for n, _ in run}
-                    seen.add(content)
+                    text, end = seen.setdefault(content, (i, at + size))
+                    kept = max(end - at, 0) if text == i else 0  # lines of the first copy stay
+                    deleted[i] |= {n for n, _ in run[kept:]}
     return deleted
 
 
@@ -48,6 +48,19 @@ def test_copies_passages_and_repeats_within_a_text(spark):
     check(spark, rows, 50)
 
 
+def test_the_first_copy_of_a_run_within_itself_stays(spark):
+    rows = [(1, "\n".join(["x"] * 60)), (2, "\n".join("abc" * 40)), (3, "\n".join(["y"] * 49))]
+    check(spark, rows, 50)
+    left = {r.doc_id: r.text.split("\n") for r in delete_repeated_lines(docs_frame(spark, rows)).collect()}
+    assert [len(left[i]) for i in (1, 2, 3)] == [50, 50, 49]
+
+
+def test_very_many_lines(spark):
+    text = "\n".join(f"line {i} of a long text" for i in range(80_000))
+    left = {r.doc_id: r.text for r in delete_repeated_lines(docs_frame(spark, [(1, text), (2, f"{text}\nend")])).collect()}
+    assert left == {1: text, 2: "end"}
+
+
 def test_repeated_rows_and_no_rows(spark):
     long = " ".join(["x"] * 60)
     docs = docs_frame(spark, [(1, long), (1, long), (None, long), (None, "y")]).withColumnRenamed("lang", "at")
