@@ -26,8 +26,8 @@ MAX_REPEATED = 30
 RUN = 8
 #: The share of a group's documents that the estimates rest on.
 CORE = 0.75
-#: Groups with fewer documents are judged together; if all of these are fewer, the estimates
-#: over all documents serve them.  Tables with fewer documents in all stay.
+#: Groups with fewer documents are judged together; if all of these are fewer, by the estimate
+#: over all documents.
 MIN_GROUP = 200
 #: Rounds of choosing the closest documents and estimating anew.
 STEPS = 4
@@ -130,7 +130,7 @@ def _invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def judge(counts: DataFrame) -> DataFrame:
     """Add base_failed, distance and kept to rows of ``text_counts``.
 
-    ``distance`` is null where a plain rule failed or the whole table is too small to judge.
+    ``distance`` is null where a plain rule failed.
     Null languages and sources form groups like any other value.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
@@ -147,7 +147,7 @@ def judge(counts: DataFrame) -> DataFrame:
     quartiles = [F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(t) for t in TRAITS]
     spread = [F.pow((F.col(t)[2] - F.col(t)[0]) / 1.349, 2) + LEAST_VARIANCE for t in TRAITS]
     size = len(TRAITS)
-    start = judged.groupBy("_group").agg(F.count(F.lit(1)).alias("_size"), *quartiles).filter(F.col("_size") >= MIN_GROUP)
+    start = judged.groupBy("_group").agg(*quartiles)
     estimate = start.select(
         "_group",
         F.array(*(F.col(t)[1] for t in TRAITS)).alias("_centre"),
@@ -163,7 +163,7 @@ def judge(counts: DataFrame) -> DataFrame:
         estimate = moments.mapInArrow(_invert, "_group string, _centre array<double>, _precision array<double>")
     estimate = stored(estimate, "estimates")
     median = judged.join(estimate, "_group").groupBy("_group").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("_median"))
-    distance = F.when(~F.col("base_failed"), _distance() * 3.36 / F.greatest("_median", F.lit(1e-9)))
+    distance = F.when(~F.col("base_failed"), _distance() * 3.36 / F.greatest("_median", F.lit(1.0)))
     return (
         rows.join(estimate.join(median, "_group"), "_group", "left")
         .withColumn("distance", distance)

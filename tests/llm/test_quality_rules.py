@@ -64,3 +64,14 @@ def test_few_texts_of_other_languages_are_judged_by_all(spark):
     found = {r.doc_id: r for r in judge(text_counts(spark.createDataFrame(rows, DOCS))).collect()}
     assert len(found) == len(rows) and all(r.distance is not None for r in found.values() if not r.base_failed)
     assert not found[500].kept and found[501].kept
+
+
+def test_a_small_table_is_judged(spark):
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(60)) + "." for _ in range(19)]
+    rows = [(i, text, "en", "web", 0) for i, text in enumerate([*texts, texts[0].replace(" ", "$$ ")])]
+    found = {r.doc_id: r for r in judge(text_counts(spark.createDataFrame(rows, DOCS))).collect()}
+    assert all(r.distance is not None for r in found.values())
+    assert [i for i, r in found.items() if not r.kept] == [19]
+    copies = judge(text_counts(spark.createDataFrame([(i, texts[0 if i else 1], "en", "web", 0) for i in range(12)], DOCS)))
+    assert all(r.kept for r in copies.collect())
