@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,30 +19,39 @@ ISO_INSTANT = (
 )
 
 
+# Stands beside a text while it is parsed.  No input can hold it, as every process draws its own.
+_MARK = uuid.uuid4().hex
+
+
 def strict_json(text: Column, kind: str, corrupt: str | None = None) -> Column:
     """Parse a text as one JSON value of type ``kind``, to be read with ``sole_value``.
 
     ``from_json`` alone ignores whatever follows the first value and takes single quotes
-    and NaN.  Here the text stands inside an object, so anything after its value breaks
-    the object or makes the list ``v`` longer.  ``corrupt`` names a field that is filled
-    when part of the text does not fit ``kind``.
+    and NaN.  Here the text stands in a list between two marked values of its own type: a
+    text that is more or less than one value parts them, drops one or adds to the list.
+    ``kind`` is ``string``, ``map<string,string>`` or a struct with a text ``source``.
+    ``corrupt`` names a field that is filled when part of the text does not fit ``kind``.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    schema = f"v array<{kind}>, fin string"
+    schema = f"v array<{kind}>"
     if corrupt:
         schema += f", {corrupt} string"
         options["columnNameOfCorruptRecord"] = corrupt
-    return F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"fin":"1"}')), schema, options)
+    mark = f'"{_MARK}"' if kind == "string" else f'{{"source":"{_MARK}"}}'
+    return F.from_json(F.concat(F.lit(f'{{"v":[{mark},'), text, F.lit(f",{mark}]}}")), schema, options)
 
 
-def is_sole_value(parsed: Column) -> Column:
-    """Whether ``strict_json`` found exactly one JSON value, null included."""
-    return F.coalesce((parsed["fin"] == "1") & (F.size(parsed["v"]) == 1), F.lit(False))
+def is_sole_value(parsed: Column, kind: str = "object") -> Column:
+    """Whether ``strict_json`` found exactly one JSON value, null included; ``kind`` tells texts (``string``) from objects."""
+    first, last = (F.get(parsed["v"], F.lit(i)) for i in (0, 2))
+    if kind != "string":
+        first, last = first["source"], last["source"]
+    return F.coalesce((F.size(parsed["v"]) == 3) & (first == _MARK) & (last == _MARK), F.lit(False))
 
 
 def sole_value(parsed: Column) -> Column:
-    """The value that ``strict_json`` found, NULL if the text was not one value of its type."""
-    return F.when(is_sole_value(parsed), F.get(parsed["v"], F.lit(0)))
+    """The object that ``strict_json`` found, NULL if the text was not one value of its type."""
+    return F.when(is_sole_value(parsed), F.get(parsed["v"], F.lit(1)))
 
 
 def first_value_per_key(m: Column) -> Column:

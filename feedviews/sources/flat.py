@@ -90,7 +90,7 @@ def quarantine_reason(parsed: DataFrame) -> Column:
     r = F.col("record")
     tag = r.getItem("endPoint")
     all_tags = [t for tags in FLAT_TAGS.values() for t in tags]
-    is_json = is_sole_value(strict_json(F.col("line"), "string"))
+    is_json = is_sole_value(strict_json(F.col("line"), "string"), "string")
     id_value = None
     for block, tags in FLAT_TAGS.items():
         id_value = (F.when if id_value is None else id_value.when)(tag.isin(list(tags)), r.getItem(FLAT_ID[block]))

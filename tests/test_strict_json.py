@@ -8,8 +8,13 @@ RECORD = '{"endPoint":"training_price","priceObjectId":"p"}'
 ENVELOPE = '{"source":"s","value":[' + RECORD + "]}"
 
 
+def _joined(good):
+    """Texts that close the list they might be put in."""
+    return [good + '],"x":[' + good, good + '],"v":[' + good, good + "]}", good + ',{}],"v":[{},' + good]
+
+
 def _broken(good):
-    return [good + " trailing", good + good, good + "," + good, good + ',"x":1', good.replace('"', "'"), good[:-1] + ',"n":NaN}', good[:-1], "", "[" + good + "]", "1, 2", "null", "7"]
+    return [good + " trailing", good + good, good + "," + good, good + ',"x":1', good.replace('"', "'"), good[:-1] + ',"n":NaN}', good[:-1], *_joined(good), "", "[" + good + "]", "1, 2", "null", "7"]
 
 
 def _lines(spark, texts):
@@ -29,4 +34,4 @@ def test_flat_records(spark):
     parsed = parse_flat_lines(_lines(spark, texts))
     assert [r.line_no for r in parsed.filter("is_object").orderBy("line_no").collect()] == [0, 1, 2]
     reasons = [r.reason for r in parsed.withColumn("reason", quarantine_reason(parsed)).orderBy("line_no").collect()]
-    assert reasons == [None] * 3 + ["malformed"] * 7 + ["empty", "not_object", "malformed", "not_object", "not_object", "malformed"]
+    assert reasons == [None] * 3 + ["malformed"] * 11 + ["empty", "not_object", "malformed", "not_object", "not_object", "malformed"]
