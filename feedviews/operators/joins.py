@@ -53,9 +53,13 @@ def left_join(
     right_key: str | list[str],
     hot: list | None = None,
     hot_share: float | None = DEFAULT_HOT_SHARE,
+    keep_right: bool = False,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` keeping both sides' columns.
 
+    With ``keep_right`` right rows without a match stay too (a full outer join), for
+    single keys only.
+
     Keys may be composite (lists of equal length).  They compare exactly and
     NULL never matches.  Column names of the two sides must not overlap.  For a
     single key, ``hot`` lists right keys to salt; when omitted they are measured
@@ -69,13 +73,16 @@ def left_join(
     if len(lkeys) != len(rkeys) or not lkeys:
         raise ValueError("join keys must pair up")
     if len(lkeys) > 1:
+        if keep_right:
+            raise ValueError("keep_right needs a single join key")
         return _composite_left_join(left, right, lkeys, rkeys, hot_share)
+    how = "full" if keep_right else "left"
     cond = F.col(lkeys[0]) == F.col(rkeys[0])
     if hot is None:
         hot = hot_keys(right, rkeys[0], hot_share) if hot_share else []
     lk, rk = F.col(lkeys[0]), F.col(rkeys[0])
     if not hot:
-        return left.join(right, cond, "left")
+        return left.join(right, cond, how)
 
     hot_lit = [F.lit(h) for h in hot]
     buckets = _salt_buckets(left)
@@ -85,7 +92,7 @@ def left_join(
     values = [F.col(f"`{name}`") for name, kind in right.dtypes if "map<" not in kind]
     bucket = F.when(rk.isin(hot_lit), F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")).otherwise(F.lit(0))
     joined = left.withColumn("_salt_l", F.explode(copies)).join(
-        right.withColumn("_salt_r", bucket), cond & (F.col("_salt_l") == F.col("_salt_r")), "left"
+        right.withColumn("_salt_r", bucket), cond & (F.col("_salt_l") == F.col("_salt_r")), how
     )
     # Every hot key occurs on the right, so a hot left row matches in some bucket; its
     # copies in buckets without a match are not rows of the join.

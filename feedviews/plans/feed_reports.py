@@ -105,11 +105,8 @@ def quarantine_bad_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     one pass over the feed.
     """
     env = _envelopes(spark, tables_dir).withColumn("reason", quarantine_reason())
-    # Quarantined lines keep their text; accepted ones are listed by position only.
     checked = env.select(
-        "file_name", "line_no", "received_at",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason",
+        "file_name", "line_no", "received_at", "line", "reason",
         F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined").alias("status"),
     )
     store = learning.open_run(spark)
@@ -459,19 +456,20 @@ def learning_controls() -> dict[str, Column]:
     }
 
 
-def functional_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The learning draft with failed controls; accepted and rejected rows saved apart."""
-    store = learning.open_run(spark)
+def functional_controls(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """The learning draft with failed controls.
+
+    Accepted rows are saved as the run's draft 'learning', rejected ones with their
+    failed controls beside it as 'learning_rejected'.
+    """
+    store = learning.open_run(spark, run_id)
     learning.write_block_snapshots(spark, tables_dir, store)
     draft = learning.learning_draft(learning.read_block_snapshots(store))
     checked = apply_controls(draft, learning_controls())
-    outcome = F.when(F.col("accepted"), "accepted").otherwise("rejected")
-    store.write(checked.withColumn("outcome", outcome), "controlled", "outcome", ["accepted", "rejected"])
-    schema = (
-        ", ".join(f"{c} string" for c in learning.DRAFT_COLUMNS)
-        + ", failed array<string>, accepted boolean, outcome string"
-    )
-    return store.read_all("controlled", "outcome", schema).drop("outcome")
+    name = F.when(F.col("accepted"), "learning").otherwise("learning_rejected")
+    store.write(checked.withColumn("draft", name), "drafts", "draft", ["learning", "learning_rejected"])
+    schema = learning.DRAFT_SCHEMA + ", failed array<string>, accepted boolean"
+    return store.read_all("drafts", "draft", schema).drop("draft")
 
 
 # ---------------------------------------------------------------- repacking

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedviews.operators.current import VersionedTable, with_version
+from feedviews.operators.current import read_current, upsert, with_version
 from feedviews.operators.routing import NESTED_BLOCKS, canonical
 from feedviews.plans import learning
-from feedviews.plans.current_state import late_versions
+from feedviews.plans.current_state import OBJECT, late_versions
 from feedviews.sources import flat
 from feedviews.sources.envelopes import read_lines
 from feedviews.sources.snapshots import RunStore
@@ -103,11 +103,8 @@ def quarantine_bad_record_lines(spark: SparkSession, tables_dir: str) -> DataFra
     Accepted and rejected lines are written side by side under the run.
     """
     parsed = parsed_flat(spark, tables_dir)
-    # Rejected lines keep their text; accepted ones are listed by position only.
     checked = parsed.withColumn("reason", flat.quarantine_reason(parsed)).select(
-        "file_name", "line_no", "received_at",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason",
+        "file_name", "line_no", "received_at", "line", "reason",
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
     )
     store = learning.open_run(spark)
@@ -135,14 +132,18 @@ def combined_learning_draft(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.write_draft(store, learning.learning_draft(learning_blocks(rows)), "learning_combined")
 
 
-def flat_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the flat feed into a current-state table: latest version per id."""
+def flat_current_state(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the flat feed into a current-state table: latest version per id.
+
+    ``table`` names the folder of a lasting table, which every delivery is merged
+    into; without it the table belongs to the run.
+    """
     store = learning.open_run(spark)
     rows = write_flat_snapshot(spark, tables_dir, store).filter(F.col("object_id").isNotNull())
-    versioned = with_version(rows)
-    table = VersionedTable(spark, store.area_path("flat_current"), FLAT_CURRENT_SCHEMA)
-    table.merge(versioned.select(*table.schema.fieldNames()), ["block", "object_id"])
-    return table.read().select("block", "object_id", "name", "parent_fk", "amount", "updated_at")
+    path = table or store.area_path("flat_current")
+    upsert(path, with_version(rows).drop("updatedAt"), FLAT_CURRENT_SCHEMA, OBJECT)
+    current = read_current(spark, path, FLAT_CURRENT_SCHEMA, OBJECT)
+    return current.select("block", "object_id", "name", "parent_fk", "amount", "updated_at")
 
 
 def flat_late_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedviews.operators.joins import JoinNode, join_tree
+from feedviews.operators.joins import JoinNode, join_tree, left_join, prefixed
 from feedviews.operators.projection import conform_positional, project_paths
 from feedviews.operators.routing import BLOCK_FIELDS, NESTED_BLOCKS, route_records
 from feedviews.sources.envelopes import read_records
@@ -122,6 +122,26 @@ def session_catalog_draft(blocks: dict[str, DataFrame]) -> DataFrame:
     return project_paths(join_tree(_shown(blocks), "session", SESSION_CATALOG_TREE), LEARNING_MAPPING)
 
 
+def both_drafts(blocks: dict[str, DataFrame]) -> DataFrame:
+    """The learning and the session catalogue draft, tagged by ``draft``, from one read of the blocks.
+
+    Trainings and sessions with their prices meet in one full outer join.  Its rows with
+    a training make up the learning draft, those with a session the catalogue.
+    """
+    shown = {name: rows.withColumn("present", F.lit(True)) for name, rows in _shown(blocks).items()}
+    prices = (JoinNode("session", "sessionObjectId", "price", "sessionFk"),)
+    sessions = join_tree({"session": shown["session"], "price": shown["price"]}, "session", prices)
+    joined = left_join(
+        prefixed(shown["training"], "training"), sessions,
+        "training__trainingObjectId", "session__trainingFk", keep_right=True,
+    )
+    shown_in = F.array(
+        F.when(F.col("training__present"), "learning"), F.when(F.col("session__present"), "session_catalog")
+    )
+    tagged = joined.withColumn("draft__name", F.explode(F.array_compact(shown_in)))
+    return project_paths(tagged, {**LEARNING_MAPPING, "draft": "draft.name"})
+
+
 def write_draft(store: RunStore, draft: DataFrame, name: str) -> DataFrame:
     """Write one draft under the run and return it read back."""
     store.write(draft.withColumn("draft", F.lit(name)), "drafts", "draft", [name])
@@ -190,16 +210,7 @@ def join_drafts_multi(spark: SparkSession, tables_dir: str, run_id: str | None =
     """Two drafts from one block snapshot: 'learning' and 'session_catalog'."""
     store = open_run(spark, run_id)
     write_block_snapshots(spark, tables_dir, store)
-    blocks = read_block_snapshots(store)
-    drafts = {
-        "learning": learning_draft(blocks),
-        "session_catalog": session_catalog_draft(blocks),
-    }
-    both = None
-    for name, df in drafts.items():
-        tagged = df.withColumn("draft", F.lit(name))
-        both = tagged if both is None else both.unionByName(tagged)
-    store.write(both, "drafts", "draft", list(drafts))
+    store.write(both_drafts(read_block_snapshots(store)), "drafts", "draft", ["learning", "session_catalog"])
     return store.read_all("drafts", "draft", DRAFT_SCHEMA).select("draft", *DRAFT_COLUMNS)
 
 

@@ -59,15 +59,20 @@ def flat_block(record: Column) -> Column:
     return expr
 
 
-def canonical_rows(records: DataFrame) -> DataFrame:
-    """Routed flat records in the canonical layout (plus updatedAt)."""
+def canonical_rows(records: DataFrame, routed_only: bool = True) -> DataFrame:
+    """Flat records in the canonical layout (plus updatedAt).
+
+    Without ``routed_only`` records of no block stay, with NULL as their block.
+    """
     r = F.col("record")
     block = flat_block(r)
     price_parent = F.when(F.map_contains_key(r, "tSessFk"), r.getItem("tSessFk")).otherwise(
         r.getItem("tSessionFk")
     )
     keep = [c for c in records.columns if c not in ("record", "line", "is_object")]
-    routed = records.withColumn("block", block).filter(F.col("block").isNotNull())
+    routed = records.withColumn("block", block)
+    if routed_only:
+        routed = routed.filter(F.col("block").isNotNull())
     b = F.col("block")
     return routed.select(
         *keep,

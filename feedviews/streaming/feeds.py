@@ -2,9 +2,12 @@
 
 Every job takes a streaming DataFrame (for example a file source over a landing
 folder) and returns a started ``StreamingQuery`` whose checkpoint makes restarts
-lose and repeat nothing.  Outputs are written through ``BatchLog`` and the
-versioned current-state tables, so replayed batches are harmless.  ``read_*``
-functions return the resulting tables.
+lose and repeat nothing.  ``read_*`` functions return the resulting tables.
+
+Rows that are only routed go to Spark's file sink, which writes each of them exactly
+once.  Results that change over time are appended per micro-batch as the new values
+of the keys it touched, and readers take each key's newest value; a micro-batch that
+is repeated after a failure appends the same values again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -13,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedviews.operators.current import VersionedTable, latest_versions
+from feedviews.operators.current import latest_versions, stored_versions
 from feedviews.operators.maps import assemble_maps
-from feedviews.operators.routing import NESTED_BLOCKS, route_records
+from feedviews.operators.routing import NESTED_BLOCKS, BlockSpec, route_records
 from feedviews.plans import current_state
 from feedviews.sources import flat
 from feedviews.sources.envelopes import explode_records, parse_envelopes
-from feedviews.streaming.batches import BatchLog
 
 LINE_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string"
 SHEET_SCHEMA = "sheet_id bigint, group_id bigint, score_map map<string,double>, scored_at timestamp"
@@ -33,18 +35,17 @@ INGEST_SCHEMA = (
     "endPoint string, trainingObjectId string, learningName string, sessionObjectId string, "
     "sessionName string, trainingFk string, priceObjectId string, priceAmount string, sessionFk string"
 )
-MALFORMED_SCHEMA = "file_name string, malformed bigint"
+# Lines that are no envelope are kept as rows of a block of their own.
+MALFORMED = BlockSpec("malformed", ("endPoint",), id_field="endPoint")
 FLAT_INGEST_SCHEMA = (
     "file_name string, line_no bigint, received_at timestamp, block string, object_id string, "
-    "name string, parent_fk string, amount string"
+    "name string, parent_fk string, amount string, rejected_line string, reason string"
 )
-FLAT_QUARANTINE_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string, reason string"
-HOURLY_SCHEMA = "block string, window_start timestamp, window_end timestamp, records bigint"
-SCORE_STATE_SCHEMA = "group_id bigint, _k string, _total double"
-COMPACTED_SCHEMA = current_state.CURRENT_SCHEMA + ", upto_batch bigint"
+HOURLY_SCHEMA = "block string, window_start timestamp, window_end timestamp, records bigint, batch_id bigint"
+SCORE_STATE_SCHEMA = "group_id bigint, _k string, _total double, batch_id bigint"
 DRAFT_SCHEMA = ", ".join(
     f"{c} string" for c in ["formation", "formationId", "sessionId", "nomSession", "prixCatalogueId", "prix"]
-)
+) + ", batch_id bigint"
 
 
 def file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -56,130 +57,145 @@ def file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch:
     )
 
 
-def _start(df_or_writer, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
-    writer = df_or_writer.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def _started(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-# ---------------------------------------------------------------- nested feed
+def _append_rows(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write a stream's rows through the file sink, one folder per block."""
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy("block")
+    return _started(writer, checkpoint, available_now)
 
 
-def start_feed_ingest(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each batch's routed records to the per-block tables and count
-    malformed lines per file."""
-    spark = lines.sparkSession
-    blocks = BatchLog(spark, f"{out_root}/blocks", INGEST_SCHEMA)
-    malformed = BatchLog(spark, f"{out_root}/malformed", MALFORMED_SCHEMA)
+def _append_changes(values: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append the new value of every key that a micro-batch changed, with its batch_id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(batch).persist()
-        try:
-            routed = route_records(explode_records(parsed, first_values=False), NESTED_BLOCKS)
-            blocks.write(routed, batch_id, partition_by=("block",))
-            bad = parsed.filter(~F.col("is_envelope")).groupBy("file_name").agg(
-                F.count(F.lit(1)).alias("malformed")
-            )
-            malformed.write(bad, batch_id)
-        finally:
-            parsed.unpersist()
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-    return _start(lines, checkpoint, handle, available_now)
+    return _started(values.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
 
 
-def read_ingested_blocks(spark: SparkSession, out_root: str) -> DataFrame:
-    return BatchLog(spark, f"{out_root}/blocks", INGEST_SCHEMA).read().select(*INGEST_COLUMNS)
+# ---------------------------------------------------------------- nested feed
 
 
-def read_malformed_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = BatchLog(spark, f"{out_root}/malformed", MALFORMED_SCHEMA).read()
-    return log.groupBy("file_name").agg(F.sum("malformed").alias("malformed"))
+def _routed(lines: DataFrame) -> DataFrame:
+    return route_records(explode_records(parse_envelopes(lines), first_values=False), NESTED_BLOCKS)
 
 
-def start_current_blocks(
-    lines: DataFrame, out_root: str, checkpoint: str, publish_draft: bool = False, available_now: bool = True
-) -> StreamingQuery:
-    """Merge each batch into the current-state table; optionally republish the
-    learning draft from the new current state after every batch."""
-    spark = lines.sparkSession
-    table = current_state.current_table(spark, f"{out_root}/current")
-    drafts = VersionedTable(spark, f"{out_root}/draft", DRAFT_SCHEMA)
+def start_feed_ingest(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append routed records to the per-block tables, and malformed lines to one of their own."""
+    marker = F.array(F.create_map(F.lit("endPoint"), F.lit(MALFORMED.name)))
+    parsed = parse_envelopes(lines).withColumn("malformed", ~F.col("is_envelope"))
+    parsed = parsed.withColumn("value", F.when(F.col("malformed"), marker).otherwise(F.col("value")))
+    records = explode_records(parsed.withColumn("is_envelope", F.lit(True)), first_values=False)
+    keep = ("file_name", "line_no", "record_index", "received_at", "malformed")
+    rows = route_records(records, (*NESTED_BLOCKS, MALFORMED), keep=keep)
+    # A record may call itself what marks malformed lines; it belongs to no block.
+    rows = rows.filter(F.col("malformed") == (F.col("block") == MALFORMED.name))
+    return _append_rows(rows.select(*INGEST_COLUMNS), f"{out_root}/blocks", checkpoint, available_now)
+
+
+def _ingested(spark: SparkSession, out_root: str) -> DataFrame:
+    return stored_versions(spark, f"{out_root}/blocks", INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_records(explode_records(parse_envelopes(batch), first_values=False), NESTED_BLOCKS)
-        table.merge(current_state.versioned_rows(routed), ["block", "object_id"])
-        if publish_draft:
-            drafts.commit(current_state.current_draft(table.read()))
 
-    return _start(lines, checkpoint, handle, available_now)
+def read_ingested_blocks(spark: SparkSession, out_root: str) -> DataFrame:
+    return _ingested(spark, out_root).filter(F.col("block") != MALFORMED.name)
 
 
-def read_current_blocks(spark: SparkSession, out_root: str) -> DataFrame:
-    return current_state.current_table(spark, f"{out_root}/current").read().select(*current_state.CURRENT_COLUMNS)
+def read_malformed_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Malformed lines per file."""
+    lines = _ingested(spark, out_root).filter(F.col("block") == MALFORMED.name)
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed"))
 
 
 def start_current_state(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Current state kept by Structured Streaming's state store.
+    """Keep the current-state table up to date.
 
     The newest version per (block, object id) is a streaming aggregation whose
     state lives in the checkpoint; each micro-batch appends only the objects
-    it changed to a change log, so a batch costs what it changes, not the size
-    of the whole state.  ``read_current_state`` folds the log.
+    it saw, so a batch costs what it holds, not the size of the whole state.
     """
-    spark = lines.sparkSession
-    log = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA)
-    routed = route_records(explode_records(parse_envelopes(lines), first_values=False), NESTED_BLOCKS)
-    newest = latest_versions(current_state.versioned_rows(routed), ["block", "object_id"])
+    newest = latest_versions(current_state.versioned_rows(_routed(lines)), current_state.OBJECT)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        batch.write.mode("append").partitionBy("block").parquet(f"{out_root}/current")
 
-    writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _started(newest.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
 
 
 def read_current_state(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current state: the newest version of every object.
+    """The newest version of every object."""
+    return current_state.current_table(spark, f"{out_root}/current").select(*current_state.CURRENT_COLUMNS)
 
-    Folds the latest compacted snapshot (if any) with the changes logged
-    after it.
+
+def start_learning_draft(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the current-state table and the learning draft built on it up to date.
+
+    Each micro-batch appends its objects' newest versions, then the new draft rows of
+    the trainings that it touches: those it holds, and those its sessions and prices
+    belong to or ever did.  Other trainings keep the rows they have.
     """
-    changes = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA).read()
-    base = VersionedTable(spark, f"{out_root}/current_compacted", COMPACTED_SCHEMA)
-    if base.latest_version():
-        snapshot = base.read()
-        upto = snapshot.agg(F.max("upto_batch")).collect()[0][0]
-        changes = changes.filter(F.col("batch_id") > F.lit(upto)).unionByName(snapshot.withColumnRenamed("upto_batch", "batch_id"))
-    newest = latest_versions(changes.drop("batch_id"), ["block", "object_id"])
-    return newest.select(*current_state.CURRENT_COLUMNS)
+    spark = lines.sparkSession
+    current, draft = f"{out_root}/current", f"{out_root}/draft"
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = latest_versions(current_state.versioned_rows(_routed(batch)), current_state.OBJECT).persist()
+        try:
+            changed.write.mode("append").partitionBy("block").parquet(current)
+            versions = stored_versions(spark, current, current_state.CURRENT_SCHEMA)
+            touched = _touched_trainings(versions, changed.select(*current_state.OBJECT)).persist()
+            rows = current_state.current_draft(_current_family(versions, touched))
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(draft)
+            touched.unpersist()
+        finally:
+            changed.unpersist()
 
-def compact_current_state(spark: SparkSession, out_root: str) -> int:
-    """Fold the change log into a snapshot so that readers start from it.
+    return _started(lines.writeStream.foreachBatch(handle), checkpoint, available_now)
 
-    Nothing is deleted; later reads skip the changes the snapshot covers.
-    Returns the number of the committed snapshot version.
-    """
-    changes = BatchLog(spark, f"{out_root}/current_changes", current_state.CURRENT_SCHEMA)
-    committed = changes.committed()
-    if not committed:
-        return 0
-    upto = max(committed)
-    base = VersionedTable(spark, f"{out_root}/current_compacted", COMPACTED_SCHEMA)
-    log = changes.read().filter(F.col("batch_id") <= F.lit(upto))
-    if base.latest_version():
-        snapshot = base.read()
-        done = snapshot.agg(F.max("upto_batch")).collect()[0][0]
-        log = log.filter(F.col("batch_id") > F.lit(done)).unionByName(snapshot.withColumnRenamed("upto_batch", "batch_id"))
-    folded = latest_versions(log.drop("batch_id"), ["block", "object_id"])
-    return base.commit(folded.withColumn("upto_batch", F.lit(upto).cast("bigint")))
+
+def _of_block(rows: DataFrame, block: str) -> DataFrame:
+    return rows.filter(F.col("block") == block)
+
+
+def _parents_of(versions: DataFrame, block: str, ids: DataFrame) -> DataFrame:
+    """Parents that any stored version of the given objects names, as object_id."""
+    mine = _of_block(versions, block).join(ids, "object_id", "left_semi")
+    return mine.filter("parent_fk IS NOT NULL").select(F.col("parent_fk").alias("object_id")).distinct()
+
+
+def _touched_trainings(versions: DataFrame, changed: DataFrame) -> DataFrame:
+    """Ids of trainings whose draft rows may differ after the given objects changed."""
+    ids = {block: _of_block(changed, block).select("object_id") for block in ("training", "session", "price")}
+    sessions = ids["session"].unionByName(_parents_of(versions, "price", ids["price"])).distinct()
+    return ids["training"].unionByName(_parents_of(versions, "session", sessions)).distinct()
+
+
+def _current_family(versions: DataFrame, trainings: DataFrame) -> DataFrame:
+    """Current rows of the given trainings, their sessions and the sessions' prices."""
+
+    def newest(block: str, ids: DataFrame) -> DataFrame:
+        return latest_versions(_of_block(versions, block).join(ids, "object_id", "left_semi"), current_state.OBJECT)
+
+    def children(block: str, parents: DataFrame) -> DataFrame:
+        keys = parents.select(F.col("object_id").alias("parent_fk"))
+        ever = _of_block(versions, block).join(keys, "parent_fk", "left_semi").select("object_id").distinct()
+        return newest(block, ever).join(keys, "parent_fk", "left_semi")
+
+    sessions = children("session", trainings)
+    family = newest("training", trainings).unionByName(sessions)
+    return family.unionByName(children("price", sessions))
 
 
 def read_published_draft(spark: SparkSession, out_root: str) -> DataFrame:
-    return VersionedTable(spark, f"{out_root}/draft", DRAFT_SCHEMA).read()
+    """The learning draft: each training's rows as the last micro-batch that touched it left them."""
+    log = stored_versions(spark, f"{out_root}/draft", DRAFT_SCHEMA)
+    last = log.groupBy(F.col("formationId").alias("_id")).agg(F.max("batch_id").alias("_last"))
+    rows = log.join(last, (F.col("formationId") == F.col("_id")) & (F.col("batch_id") == F.col("_last")), "left_semi")
+    # Current objects are unique, so equal rows come from a repeated micro-batch.
+    return rows.drop("batch_id").distinct()
 
 
 def start_hourly_volume(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -188,25 +204,15 @@ def start_hourly_volume(lines: DataFrame, out_root: str, checkpoint: str, availa
     No watermark: a line arriving late still updates its hour.  The state holds
     one counter per block and hour, which the fixed arrival window bounds.
     """
-    spark = lines.sparkSession
-    log = BatchLog(spark, f"{out_root}/hourly", HOURLY_SCHEMA)
-    routed = route_records(explode_records(parse_envelopes(lines), first_values=False), NESTED_BLOCKS)
-    counts = routed.groupBy("block", F.window("received_at", "1 hour").alias("w")).agg(
+    counts = _routed(lines).groupBy("block", F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records")
     ).select("block", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _append_changes(counts, f"{out_root}/hourly", checkpoint, available_now)
 
 
 def read_hourly_volume(spark: SparkSession, out_root: str) -> DataFrame:
     """Latest count of every (block, hour)."""
-    log = BatchLog(spark, f"{out_root}/hourly", HOURLY_SCHEMA).read()
+    log = stored_versions(spark, f"{out_root}/hourly", HOURLY_SCHEMA)
     best = F.max_by(F.struct("window_end", "records"), "batch_id").alias("_b")
     return log.groupBy("block", "window_start").agg(best).select(
         "block", "window_start", "_b.window_end", "_b.records"
@@ -217,32 +223,27 @@ def read_hourly_volume(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_flat_ingest(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each batch's flat records to the per-block tables in canonical
-    layout; unusable lines go to the quarantine with their reason."""
-    spark = lines.sparkSession
-    blocks = BatchLog(spark, f"{out_root}/flat_blocks", FLAT_INGEST_SCHEMA)
-    quarantine = BatchLog(spark, f"{out_root}/flat_quarantine", FLAT_QUARANTINE_SCHEMA)
+    """Append flat records to the per-block tables in canonical layout, and
+    unusable lines with their reason."""
+    parsed = flat.parse_flat_lines(lines, first_values=False)
+    parsed = parsed.withColumn("reason", flat.quarantine_reason(parsed))
+    parsed = parsed.withColumn("rejected_line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    rows = flat.canonical_rows(parsed, routed_only=False).select(*_names(FLAT_INGEST_SCHEMA))
+    return _append_rows(rows, f"{out_root}/flat", checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = flat.parse_flat_lines(batch, first_values=False).persist()
-        try:
-            rows = flat.canonical_rows(parsed.filter(F.col("is_object")))
-            blocks.write(rows, batch_id, partition_by=("block",))
-            bad = parsed.withColumn("reason", flat.quarantine_reason(parsed)).filter(F.col("reason").isNotNull())
-            quarantine.write(bad, batch_id)
-        finally:
-            parsed.unpersist()
 
-    return _start(lines, checkpoint, handle, available_now)
+def _names(schema: str) -> list[str]:
+    return [c.split(" ")[0] for c in schema.split(", ")]
 
 
 def read_flat_ingest(spark: SparkSession, out_root: str) -> DataFrame:
-    cols = [c.split(" ")[0] for c in FLAT_INGEST_SCHEMA.split(", ")]
-    return BatchLog(spark, f"{out_root}/flat_blocks", FLAT_INGEST_SCHEMA).read().select(*cols)
+    rows = stored_versions(spark, f"{out_root}/flat", FLAT_INGEST_SCHEMA).filter(F.col("block").isNotNull())
+    return rows.select(*_names(FLAT_INGEST_SCHEMA)).drop("rejected_line", "reason")
 
 
 def read_flat_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    return BatchLog(spark, f"{out_root}/flat_quarantine", FLAT_QUARANTINE_SCHEMA).read().drop("batch_id")
+    rows = stored_versions(spark, f"{out_root}/flat", FLAT_INGEST_SCHEMA).filter(F.col("reason").isNotNull())
+    return rows.select("file_name", "line_no", "received_at", F.col("rejected_line").alias("line"), "reason")
 
 
 # ---------------------------------------------------------------- score sheets
@@ -254,25 +255,15 @@ def start_score_totals(sheets: DataFrame, out_root: str, checkpoint: str, availa
     Groups whose maps are NULL or empty keep a NULL-key entry so that they
     still appear with an empty map.
     """
-    spark = sheets.sparkSession
-    log = BatchLog(spark, f"{out_root}/score_totals", SCORE_STATE_SCHEMA)
     per_key = sheets.select("group_id", F.explode_outer("score_map").alias("_k", "_v")).groupBy(
         "group_id", "_k"
     ).agg(F.sum("_v").alias("_total"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-
-    writer = per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _append_changes(per_key, f"{out_root}/score_totals", checkpoint, available_now)
 
 
 def read_score_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Per group: learner -> total, from the latest state of every key."""
-    log = BatchLog(spark, f"{out_root}/score_totals", SCORE_STATE_SCHEMA).read()
+    log = stored_versions(spark, f"{out_root}/score_totals", SCORE_STATE_SCHEMA)
     newest = F.max(F.struct("batch_id", "_total"))
     latest = log.groupBy("group_id", "_k").agg(newest.alias("_n")).select("group_id", "_k", "_n._total")
     return assemble_maps(latest, ["group_id"], "_total", "totals")
-

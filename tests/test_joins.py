@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedviews.operators.joins import JoinNode, hot_keys, join_tree, left_join
 
 
@@ -71,3 +73,12 @@ def test_hot_keys_on_two_levels_read_each_table_once(spark, tmp_path):
     assert plan.count("Relation [") == 3 and "_salt_r" in plan
     assert "monotonically_increasing_id" not in plan
     assert sorted(map(str, salted.collect())) == sorted(map(str, join_tree(blocks, "a", nodes, hot_share=None).collect()))
+
+
+def test_full_outer_join_with_hot_keys(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("d", 5)], "k string, l int")
+    right = spark.createDataFrame([("a", i) for i in range(40)] + [("c", 50), ("c", 51), (None, 52), ("b", 53)], "r_k string, r int")
+    expected = Counter(map(tuple, left.join(right, F.col("k") == F.col("r_k"), "full").collect()))
+    for hot in ([], ["a"], ["a", "c"]):
+        joined = left_join(left, right, "k", "r_k", hot=hot, keep_right=True)
+        assert Counter(map(tuple, joined.collect())) == expected
