@@ -29,6 +29,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 1024
 #: Lengths are planned in steps of so many tokens; a piece may waste up to one step less one.
 STEP = 8
+#: Pre-tokens whose encodings, which are far larger than their ids, a task holds at a time.
+ENCODED_AT_ONCE = 4096
 #: The id that ends each document.
 END = 0
 
@@ -45,7 +47,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         model = Tokenizer.from_str(shared.value)
-        encode = PretokenIds(lambda pieces: (x.ids for x in model.encode_batch(pieces, add_special_tokens=False)))
+
+        def ids_of(pieces: list[str]) -> Iterator[list[int]]:
+            for at in range(0, len(pieces), ENCODED_AT_ONCE):
+                yield from (x.ids for x in model.encode_batch(pieces[at : at + ENCODED_AT_ONCE], add_special_tokens=False))
+
+        encode = PretokenIds(ids_of)
         for batch in (part for whole in batches for part in slices(whole)):
             ids, begins = encode(batch.column("text"))
             ids = np.insert(ids, begins[1:], END).astype("<u4")

@@ -19,7 +19,7 @@ WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 #: Texts are hashed in slices of about this many bytes, so buffers stay small beside long tables.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def byte_table(separators: bytes) -> np.ndarray:
