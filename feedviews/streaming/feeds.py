@@ -147,8 +147,10 @@ def start_learning_draft(lines: DataFrame, out_root: str, checkpoint: str, avail
             changed.write.mode("append").partitionBy("block").parquet(current)
             versions = stored_versions(spark, current, current_state.CURRENT_SCHEMA)
             touched = _touched_trainings(versions, changed.select(*current_state.OBJECT)).persist()
-            rows = current_state.current_draft(_current_family(versions, touched))
+            family = _current_family(versions, touched).persist()
+            rows = current_state.current_draft(family)
             rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(draft)
+            family.unpersist()
             touched.unpersist()
         finally:
             changed.unpersist()
