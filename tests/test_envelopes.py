@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from feedviews.functions import exact_json
 from feedviews.functions.exact_json import RISKY_NUMBER
 from feedviews.sources.envelopes import explode_records, parse_envelopes
+from tests.fixtures import envelope
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -125,3 +128,13 @@ def test_default_parse_equals_all_exact_parse_on_tables(spark, data_dir):
             }
 
         assert records(parse_envelopes(lines)) == records(parse_envelopes(lines, exact=F.lit(True)))
+
+
+def test_exact_parser_holds_few_parsed_lines_at_once(monkeypatch):
+    lines = [envelope("price", [{"priceAmount": str(i)}]) for i in range(20)]
+    lines[3:3] = [None, "{broken"]
+    whole = [exact_json.parse_envelope_text(line, exact_json.make_decoder()) for line in lines]
+    monkeypatch.setattr(exact_json, "PARSED_AT_ONCE", 3 * len(lines[0]))
+    parts = list(exact_json._parse_envelope_batches(iter([pd.Series(lines), pd.Series([], dtype=object)])))
+    assert max(map(len, parts)) <= 5
+    assert [tuple(row) for part in parts for row in part.astype(object).to_numpy()] == whole
