@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,22 @@ def score_totals_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def learner_sketches(sheets: DataFrame, rsd: float) -> DataFrame:
+    """Per group: a HyperLogLog sketch of its learner codes.
+
+    A sketch grows with the codes it has seen, up to the size that ``rsd`` needs, so very
+    many small groups take little memory.
+    """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches pass over empty texts; with a letter before it, every code counts.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("k"), "_k"), registers).alias("sketch")
+    return explode_entries(sheets, ["group_id"], "score_map").groupBy("group_id").agg(sketch)
+
+
 def approx_distinct_learners(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per group: HyperLogLog estimate of distinct learner codes."""
-    rows = explode_entries(read_sheets(spark, tables_dir), ["group_id"], "score_map")
-    return rows.groupBy("group_id").agg(F.approx_count_distinct("_k", rsd).cast("double").alias("estimate"))
+    sketches = learner_sketches(read_sheets(spark, tables_dir), rsd)
+    return sketches.select("group_id", F.hll_sketch_estimate("sketch").cast("double").alias("estimate"))
 
 
 # ---------------------------------------------------------------- expected results in SQL

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from feedviews.operators.maps import alternating_fold_maps, latest_maps, normalized_key, sum_maps
+from feedviews.plans import scores
 
 SCHEMA = "id int, m map<string,double>, t timestamp, k bigint"
 T0 = dt.datetime(2026, 1, 1)
@@ -66,3 +67,12 @@ def test_ordered_fold_matches_sequential_fold_across_days(spark):
 def test_normalized_key(spark):
     df = spark.createDataFrame([(" l01 ",), ("L01\t",), ("é1",)], "k string")
     assert [r[0] for r in df.select(normalized_key(df["k"])).collect()] == ["L01", "L01", "é1"]
+
+
+def test_sketches_of_small_groups_stay_small(spark):
+    # Made-up sheets: one group of three learners (one code is empty), one without any.
+    sheets = spark.createDataFrame([(1, {"a": 1.0, "": 2.0}), (1, {"a": 3.0, "b": None}), (2, {})], "group_id long, score_map map<string,double>")
+    sketches = scores.learner_sketches(sheets, 0.01)
+    got = sketches.selectExpr("group_id", "length(sketch)", "hll_sketch_estimate(sketch)").collect()
+    assert {r[0]: r[2] for r in got} == {1: 3, 2: 0}
+    assert max(r[1] for r in got) < 200
