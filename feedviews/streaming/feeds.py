@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedviews.operators.current import latest_versions, stored_versions
+from feedviews.operators.current import latest_versions, stored_versions, version_rank
 from feedviews.operators.maps import assemble_maps
 from feedviews.operators.routing import NESTED_BLOCKS, BlockSpec, route_records
 from feedviews.plans import current_state
@@ -43,6 +43,7 @@ FLAT_INGEST_SCHEMA = (
 )
 HOURLY_SCHEMA = "block string, window_start timestamp, window_end timestamp, records bigint, batch_id bigint"
 SCORE_STATE_SCHEMA = "group_id bigint, _k string, _total double, batch_id bigint"
+STREAMED_SCHEMA = current_state.CURRENT_SCHEMA + ", batch_id bigint"
 DRAFT_SCHEMA = ", ".join(
     f"{c} string" for c in ["formation", "formationId", "sessionId", "nomSession", "prixCatalogueId", "prix"]
 ) + ", batch_id bigint"
@@ -134,61 +135,53 @@ def read_current_state(spark: SparkSession, out_root: str) -> DataFrame:
 def start_learning_draft(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the current-state table and the learning draft built on it up to date.
 
-    Each micro-batch appends its objects' newest versions, then the new draft rows of
-    the trainings that it touches: those it holds, and those its sessions and prices
-    belong to or ever did.  Other trainings keep the rows they have.
+    Each micro-batch appends its versions, then the new draft rows of the trainings that
+    it touches: those it holds, and those its sessions and prices belong to or ever did.
+    Other trainings keep the rows they have.
     """
     spark = lines.sparkSession
     current, draft = f"{out_root}/current", f"{out_root}/draft"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = latest_versions(current_state.versioned_rows(_routed(batch)), current_state.OBJECT).persist()
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        # Versions are appended as they were parsed: ranking them here would deal them into many small files.
+        current_state.versioned_rows(_routed(batch)).select("*", number).write.mode("append").partitionBy("block").parquet(current)
+        objects = _objects(stored_versions(spark, current, STREAMED_SCHEMA)).persist()
         try:
-            changed.write.mode("append").partitionBy("block").parquet(current)
-            versions = stored_versions(spark, current, current_state.CURRENT_SCHEMA)
-            touched = _touched_trainings(versions, changed.select(*current_state.OBJECT)).persist()
-            family = _current_family(versions, touched).persist()
-            rows = current_state.current_draft(family)
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(draft)
-            family.unpersist()
-            touched.unpersist()
+            touched = _touched_trainings(objects, objects.filter(F.col("last_batch") >= batch_id))
+            trainings = _of_block(objects, "training").join(touched, "object_id", "left_semi")
+            family = trainings.unionByName(objects.filter("block != 'training'"))
+            current_state.current_draft(family).select("*", number).write.mode("append").parquet(draft)
         finally:
-            changed.unpersist()
+            objects.unpersist()
 
     return _started(lines.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
+def _objects(versions: DataFrame) -> DataFrame:
+    """One row per object, from one pass over its versions: the newest one's fields, every
+    parent it has had, and the last micro-batch that held it."""
+    newest = F.max_by(F.struct("name", "parent_fk", "priceAmount"), version_rank()).alias("_v")
+    ever = F.collect_set("parent_fk").alias("parents")
+    grouped = versions.groupBy(*current_state.OBJECT).agg(newest, ever, F.max("batch_id").alias("last_batch"))
+    return grouped.select(*current_state.OBJECT, "_v.*", "parents", "last_batch")
+
+
 def _of_block(rows: DataFrame, block: str) -> DataFrame:
     return rows.filter(F.col("block") == block)
 
 
-def _parents_of(versions: DataFrame, block: str, ids: DataFrame) -> DataFrame:
-    """Parents that any stored version of the given objects names, as object_id."""
-    mine = _of_block(versions, block).join(ids, "object_id", "left_semi")
-    return mine.filter("parent_fk IS NOT NULL").select(F.col("parent_fk").alias("object_id")).distinct()
+def _parents_of(children: DataFrame) -> DataFrame:
+    """Parents that the given objects have or had, as object_id."""
+    return children.select(F.explode("parents").alias("object_id"))
 
 
-def _touched_trainings(versions: DataFrame, changed: DataFrame) -> DataFrame:
+def _touched_trainings(objects: DataFrame, changed: DataFrame) -> DataFrame:
     """Ids of trainings whose draft rows may differ after the given objects changed."""
-    ids = {block: _of_block(changed, block).select("object_id") for block in ("training", "session", "price")}
-    sessions = ids["session"].unionByName(_parents_of(versions, "price", ids["price"])).distinct()
-    return ids["training"].unionByName(_parents_of(versions, "session", sessions)).distinct()
-
-
-def _current_family(versions: DataFrame, trainings: DataFrame) -> DataFrame:
-    """Current rows of the given trainings, their sessions and the sessions' prices."""
-
-    def newest(block: str, ids: DataFrame) -> DataFrame:
-        return latest_versions(_of_block(versions, block).join(ids, "object_id", "left_semi"), current_state.OBJECT)
-
-    def children(block: str, parents: DataFrame) -> DataFrame:
-        keys = parents.select(F.col("object_id").alias("parent_fk"))
-        ever = _of_block(versions, block).join(keys, "parent_fk", "left_semi").select("object_id").distinct()
-        return newest(block, ever).join(keys, "parent_fk", "left_semi")
-
-    sessions = children("session", trainings)
-    family = newest("training", trainings).unionByName(sessions)
-    return family.unionByName(children("price", sessions))
+    of_prices = _parents_of(_of_block(changed, "price")).distinct()
+    sessions = _of_block(objects, "session").join(of_prices, "object_id", "left_semi")
+    parents = _parents_of(sessions.unionByName(_of_block(changed, "session")))
+    return _of_block(changed, "training").select("object_id").unionByName(parents).distinct()
 
 
 def read_published_draft(spark: SparkSession, out_root: str) -> DataFrame:
