Language identification: look each different word up once

Symptom: languages_of_documents took 406 CPU seconds a GB of documents, 372 of them in Python.
Evidence: One stage took nearly all of it: every n-gram of every text was hashed and looked up in the filters, though texts repeat most of their words.
Fix: Each run of texts is split into its different words; only their n-grams are hashed, only different n-grams are looked up, and the counts are added up for each text.
Effect: at 0.6 GB of input CPU 640 -> 256 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 43 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4797 -> 1264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 118 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 210 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ _WORD_BYTES = np.where(LETTERS, np.arange(256), _SPACE).astype(np.uint8)
 _WORD_BYTES[ord("0") : ord("9") + 1] = _SPACE
 
 
+def distinct_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of all texts, and for every word in the texts its number among them and its text number."""
+    data, texts = buffers(column)
+    spaced = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(texts), pa.py_buffer(_WORD_BYTES[data]))
+    split = pc.ascii_split_whitespace(spaced)
+    numbered = split.flatten().dictionary_encode()
+    text_of = np.repeat(np.arange(len(column)), pc.list_value_length(split).to_numpy())
+    return numbered.dictionary, numbered.indices.to_numpy(), text_of
+
+
 def letter_ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every n-gram within a word, and its text number; null texts have none."""
     data, texts = buffers(column)
@@ -81,14 +92,25 @@ class LanguageFilters:
         return (masks >> np.uint64(language % 64)) & np.uint64(1)
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text the number of the likeliest language and its share of all languages' n-grams."""
-        hashes, text_of = letter_ngrams(column)
+        """For each text the number of the likeliest language and its share of all languages' n-grams.
+
+        N-grams lie within words, and texts repeat most of their words and nearly all n-grams, so only
+        different words are cut into n-grams, and only different n-grams are looked up.
+        """
+        words, word, text_of = distinct_words(column)
+        hashes, word_of = letter_ngrams(words)
+        numbered = pa.array(hashes).dictionary_encode()
+        hashes, ngram = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+
+        def per_text(weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(text_of, np.bincount(word_of, weights, len(words))[word], len(column))
+
         slots = [_slot(hashes, i) for i in range(HASHES)]
         known = [np.bitwise_and.reduce([masks[slot] for slot in slots]) for masks in self.masks]
-        total = np.bincount(text_of, minlength=len(column))
+        total = per_text()
         hits = np.empty((len(self.languages), len(column)))
         for i, rate in enumerate(self.false_rate):
-            found = np.bincount(text_of, self._bit(known[i // 64], i), len(column))
+            found = per_text(self._bit(known[i // 64], i)[ngram])
             hits[i] = np.maximum(found - rate * total, 0) / max(1 - rate, 1e-9)
         return hits.argmax(axis=0), hits.max(axis=0) / np.maximum(hits.sum(axis=0), 1e-9)
 

@@ -1,6 +1,10 @@
 import zlib
 
-from feedviews.llm.language_id import fit_languages, identify_languages, languages_of_documents
+import numpy as np
+import pyarrow as pa
+
+from feedviews.llm import language_id
+from feedviews.llm.language_id import HASHES, SLOTS, LanguageFilters, fit_languages, identify_languages, languages_of_documents, letter_ngrams
 from tests.llm.helpers import docs_frame
 
 SENTENCES = {
@@ -44,3 +48,32 @@ def test_nothing_to_learn_from(spark):
     empty = docs_frame(spark, [])
     assert identify_languages(docs_frame(spark, [(1, "text")]), fit_languages(empty)).first().lang_pred == "und"
     assert identify_languages(empty, taught(spark)).count() == 0
+
+
+def some_filters(texts):
+    """Two languages: one knows the n-grams of the first half of ``texts``, one those of the rest."""
+    masks = np.zeros((1, SLOTS), np.uint64)
+    for language, known in enumerate((texts[: len(texts) // 2], texts[len(texts) // 2 :])):
+        for i in range(HASHES):
+            masks[0, language_id._slot(letter_ngrams(pa.array(known, pa.string()))[0], i)] |= np.uint64(1 << language)
+    return LanguageFilters(["aa", "bb"], masks)
+
+
+def test_every_ngram_of_a_text_counts():
+    texts = [None, "", "  ", "12 3", "a", "ab", "abc d abc", " x  yz\n\nyz", "é", "日本語。x", "a-b c'd", "ab7cd\tab", "z" * 50, "ab abc ab"]
+    filters = some_filters(texts)
+    language, score = filters.predict(pa.array(texts))
+    for i, text in enumerate(texts):
+        hashes, _ = letter_ngrams(pa.array([text], pa.string()))
+        mask = np.bitwise_and.reduce([filters.masks[0][language_id._slot(hashes, k)] for k in range(HASHES)])
+        found = np.array([np.count_nonzero(mask & np.uint64(1 << n)) for n in range(2)])
+        hits = np.maximum(found - filters.false_rate * len(hashes), 0) / (1 - filters.false_rate)
+        assert (language[i], score[i]) == (hits.argmax(), hits.max() / max(hits.sum(), 1e-9))
+
+
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    filters, looked_up, slot = some_filters(["river water", "Fluss Wasser"]), [], language_id._slot
+    monkeypatch.setattr(language_id, "_slot", lambda hashes, i: looked_up.append(len(hashes)) or slot(hashes, i))
+    language, _ = filters.predict(pa.array(["river water " * 1000, "Wasser " * 500]))
+    assert list(language) == [0, 1]
+    assert max(looked_up) < 30
