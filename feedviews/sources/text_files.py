@@ -49,6 +49,8 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pieces.withColumn("file_name", _file_name(F.col("_path")))
     before = Window.partitionBy("file_name").orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
+    # Written first, the pieces have a known size: unless there are very many, Spark joins them without moving the lines.
+    pieces = stored(pieces, "text-pieces")
     line_no = F.col("_before") + F.col("_id") - F.col("_first") + 1
     return lines.join(pieces, ["_path", "_start"]).select("file_name", line_no.alias("line_no"), "received_at", "line")
 

@@ -34,6 +34,22 @@ def test_a_large_file_is_read_in_pieces(spark, scratch):
     assert all(r.line == f"line {r.line_no}" for r in rows)
 
 
+def test_lines_are_numbered_where_they_are(spark, scratch):
+    for name in ("a.txt", "b.txt"):
+        write(scratch, name, b"".join(b"%s %d\n" % (name.encode(), i * i) for i in range(1, 30_001)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Far less than the lines take, and more than the list of their files.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        lines = read_text_files(spark, scratch)
+        assert all(r.line == f"{r.file_name} {r.line_no ** 2}" for r in lines.collect())
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_a_job_runs_on_loaded_files(spark, scratch, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.001/envelope_lines.parquet").collect()
     texts = {}
